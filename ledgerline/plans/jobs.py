@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.plans import reports
 from ledgerline.plans.models import Book
 
 AsOf = dt.date | str | None
@@ -63,3 +64,161 @@ def contract_acq(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Book.read(spark, source_dir).dim_contracts
+
+
+# ---------------------------------------------------------------- reports
+
+def payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_dedup(Book.read(spark, source_dir))
+
+
+def collections_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.collections_monthly(Book.read(spark, source_dir))
+
+
+def approx_distinct_payers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_distinct_payers_monthly(Book.read(spark, source_dir))
+
+
+def top_contracts_by_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_contracts_by_payments(Book.read(spark, source_dir))
+
+
+def unallocated_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unallocated_payments(Book.read(spark, source_dir))
+
+
+def payment_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_validation(Book.read(spark, source_dir))
+
+
+def payment_log_settled_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_log_settled_only(Book.read(spark, source_dir))
+
+
+def payment_cash_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_cash_deltas(Book.read(spark, source_dir))
+
+
+def payment_expected_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_expected_progress(Book.read(spark, source_dir))
+
+
+def overpayment_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.overpayment_credits(Book.read(spark, source_dir))
+
+
+def cash_vs_credit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cash_vs_credit_reconciliation(Book.read(spark, source_dir))
+
+
+def cycle_cash_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cycle_cash_allocation(Book.read(spark, source_dir))
+
+
+def rep_incentive_cycles_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rep_incentive_cycles_monthly(Book.read(spark, source_dir))
+
+
+def payment_timing_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_timing_distribution(Book.read(spark, source_dir))
+
+
+def approx_payment_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_payment_delay_quantiles(Book.read(spark, source_dir))
+
+
+def collection_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.collection_efficiency(Book.read(spark, source_dir))
+
+
+def cohort_repayment_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_repayment_curves(Book.read(spark, source_dir))
+
+
+def portfolio_at_risk_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.portfolio_at_risk_monthly(Book.read(spark, source_dir))
+
+
+def lifecycle_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.lifecycle_milestones(Book.read(spark, source_dir))
+
+
+def first_arrears_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.first_arrears_time(Book.read(spark, source_dir))
+
+
+def risk_migration_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.risk_migration_matrix(Book.read(spark, source_dir))
+
+
+def snapshot_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.snapshot_consistency(Book.read(spark, source_dir))
+
+
+def status_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_change_log(Book.read(spark, source_dir))
+
+
+def contract_end_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.contract_end_audit(Book.read(spark, source_dir))
+
+
+def device_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.device_reuse(Book.read(spark, source_dir))
+
+
+def region_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.region_mismatch(Book.read(spark, source_dir))
+
+
+def signup_to_contract_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.signup_to_contract_lag(Book.read(spark, source_dir))
+
+
+def contract_status_documented(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.contract_status_documented(Book.read(spark, source_dir), as_of)
+
+
+def cycle_status_detail(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.cycle_status_detail(Book.read(spark, source_dir), as_of)
+
+
+def expected_cashflow_schedule(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.expected_cashflow_schedule(Book.read(spark, source_dir), as_of)
+
+
+def arrears_aging(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.arrears_aging(Book.read(spark, source_dir), as_of)
+
+
+def customer_exposure(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.customer_exposure(Book.read(spark, source_dir), as_of)
+
+
+def region_portfolio_summary(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.region_portfolio_summary(Book.read(spark, source_dir), as_of)
+
+
+def rep_departure_book(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.rep_departure_book(Book.read(spark, source_dir), as_of)
+
+
+def rep_performance_monthly(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.rep_performance_monthly(Book.read(spark, source_dir), as_of)
+
+
+def status_label_disagreement(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.status_label_disagreement(Book.read(spark, source_dir), as_of)
+
+
+def contract_progress_metrics(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.contract_progress_metrics(Book.read(spark, source_dir), as_of)
+
+
+def contract_age_flags(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.contract_age_flags(Book.read(spark, source_dir), as_of)
+
+
+def contract_status_as_of(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return Book.read(spark, source_dir).contract_status_as_of(as_of or dt.date.today())
