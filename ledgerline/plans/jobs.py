@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import reports
+from ledgerline.operators import quality
+from ledgerline.plans import checks, refresh, reports
+from ledgerline.sources import load, store
 from ledgerline.plans.models import Book
 
 AsOf = dt.date | str | None
@@ -222,3 +224,48 @@ def contract_age_flags(spark: SparkSession, source_dir: str, as_of: AsOf = None)
 
 def contract_status_as_of(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return Book.read(spark, source_dir).contract_status_as_of(as_of or dt.date.today())
+
+
+# ---------------------------------------------------------------- quality and builds
+
+def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_constraint_audit(Book.read(spark, source_dir))
+
+
+def model_test_suite(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                     fail_on_error: bool = False) -> DataFrame:
+    """Build and store the models (resuming a finished build), run the 74
+    declared checks over the stored tables, store the report and return it.
+    With ``fail_on_error`` a failing error-severity check raises."""
+    root = store.warehouse_root(spark, source_dir)
+    refresh.refresh_models(spark, source_dir, root, as_of, run_checks=True)
+    report = store.read_table(spark, store.table_path(root, "model_test_report", "public"))
+    if fail_on_error:
+        quality.enforce(report)
+    return report
+
+
+def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load.load_sources(spark, source_dir, store.warehouse_root(spark, source_dir))
+
+
+def refresh_models(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                   default_layer: str = "public") -> DataFrame:
+    return refresh.refresh_models(spark, source_dir, store.warehouse_root(spark, source_dir), as_of, default_layer)
+
+
+def history_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.history_listing(Book.read(spark, source_dir))
+
+
+def stratified_audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                            seed: int = 20240101) -> DataFrame:
+    return reports.stratified_audit_sample(Book.read(spark, source_dir), fraction, seed)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_identity_clusters(Book.read(spark, source_dir))
+
+
+def risk_state_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.risk_state_projection(Book.read(spark, source_dir))

@@ -17,7 +17,8 @@ from ledgerline.functions.dates import as_of_column, month_key
 from ledgerline.functions.policy import RISK_CATEGORIES
 from ledgerline.functions.rules import risk_rank
 from ledgerline.functions.text import method_label, normalise_label
-from ledgerline.operators import ledger, payments as pay
+from ledgerline.operators import identity, ledger, listing, sampling
+from ledgerline.operators import payments as pay
 from ledgerline.operators.allocation import contract_status_documented as _documented
 from ledgerline.operators.allocation import cycle_cash_allocation as _allocation
 from ledgerline.operators.joins import left_join_nullable
@@ -558,3 +559,60 @@ def signup_to_contract_lag(book: Book) -> DataFrame:
     return cust.join(c, "customer_id", "inner").select(
         "customer_id", "contracts", "first_start", F.datediff("first_start", "signup_date").alias("lag_days"))
 
+
+
+# ---------------------------------------------------------------- listings, samples, identities
+
+def history_listing(book: Book) -> DataFrame:
+    """Monthly history, newest month first, then contract, numbered 1..n."""
+    h = book.contract_status_historical.select(
+        "snapshot_date", "contract_id", "cycles_paid", "days_overdue", "system_status", "contract_status",
+        "risk_category")
+    return listing.with_position(h, [F.desc("snapshot_date"), F.asc("contract_id")])
+
+
+def stratified_audit_sample(book: Book, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """Contracts picked per (plan, customer region) stratum for a field audit."""
+    cust = book.sources.customers.select(F.col("id").alias("c_customer"), "region_id")
+    c = left_join_nullable(book.sources.contracts.select(F.col("id").alias("contract_id"), "deal_id", "customer_id"),
+                           cust, "customer_id", "c_customer")
+    return sampling.stratified_sample(c.select("contract_id", "deal_id", "region_id"), "contract_id",
+                                      ["deal_id", "region_id"], fraction, seed)
+
+
+def customer_identity_clusters(book: Book) -> DataFrame:
+    return identity.identity_clusters(book.sources.customers)
+
+
+def risk_state_projection(book: Book, horizons: int = 12) -> DataFrame:
+    """Risk-category mix projected ``horizons`` months ahead with the observed
+    month-to-month transition matrix (a Markov chain).
+
+    The transition counts and the starting mix are distributed aggregations;
+    what reaches the driver is the 4x4 matrix and a 4-vector, which are
+    bounded by the number of categories whatever the book's size.
+    """
+    cats = list(RISK_CATEGORIES)
+    moves = risk_migration_matrix(book).filter(F.col("from_category") != "new").groupBy(
+        "from_category", "to_category").agg(F.sum("contracts").alias("n")).collect()
+    h = book.contract_status_historical
+    last = h.agg(F.max("snapshot_date")).scalar()
+    mix = h.filter(F.col("snapshot_date") == last).groupBy("risk_category").count().collect()
+    idx = {c: i for i, c in enumerate(cats)}
+    counts = [[0.0] * len(cats) for _ in cats]
+    for r in moves:
+        counts[idx[r.from_category]][idx[r.to_category]] += float(r.n)
+    matrix = []
+    for i, row in enumerate(counts):
+        total = sum(row)
+        matrix.append([x / total for x in row] if total else [1.0 if j == i else 0.0 for j in range(len(cats))])
+    n = sum(r["count"] for r in mix)
+    v = [0.0] * len(cats)
+    for r in mix:
+        v[idx[r.risk_category]] = r["count"] / n if n else 0.0
+    rows = []
+    for step in range(horizons + 1):
+        rows += [(step, c, v[idx[c]]) for c in cats]
+        v = [sum(v[i] * matrix[i][j] for i in range(len(cats))) for j in range(len(cats))]
+    spark = h.sparkSession
+    return spark.createDataFrame(rows, "horizon int, category string, share double")
