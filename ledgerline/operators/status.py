@@ -117,7 +117,8 @@ def explode_month_ends(cycles: DataFrame, last_month_end: Column) -> DataFrame:
         F.trunc("contract_start_date", "month"), F.trunc(last_month_end, "month"), F.expr("INTERVAL 1 MONTH")
     )
     return (
-        cycles.filter(F.col("contract_start_date").isNotNull())
+        cycles.filter(F.col("contract_start_date").isNotNull()
+                      & (F.trunc("contract_start_date", "month") <= F.trunc(last_month_end, "month")))
         .select("*", F.explode(months).alias("snapshot_month"))
         .withColumn("snapshot_date", F.last_day("snapshot_month"))
         .drop("snapshot_month")

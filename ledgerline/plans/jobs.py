@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality
-from ledgerline.plans import checks, refresh, reports
+from ledgerline.plans import checks, incremental, refresh, reports
 from ledgerline.sources import load, store
 from ledgerline.plans.models import Book
 
@@ -269,3 +269,12 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 def risk_state_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.risk_state_projection(Book.read(spark, source_dir))
+
+
+def monthly_snapshot_append(spark: SparkSession, source_dir: str, month: dt.date | str | None = None) -> DataFrame:
+    """Bring the stored monthly history up to ``month`` (default: the month
+    before the current one), rewriting only new or changed months."""
+    root = store.warehouse_root(spark, source_dir)
+    path = store.table_path(root, "contract_status_history", "snapshots")
+    return incremental.append_monthly_snapshot(spark, path, Book.read(spark, source_dir),
+                                               month or incremental.previous_month())
