@@ -9,15 +9,18 @@ operators and reports, composed through ``Book``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality
-from ledgerline.plans import checks, incremental, refresh, reports
+from ledgerline.plans import behaviour, checks, incremental, refresh, reports, risk_model
 from ledgerline.sources import load, store
 from ledgerline.plans.models import Book
 
 AsOf = dt.date | str | None
+log = logging.getLogger(__name__)
 
 
 def stg_regions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,3 +281,31 @@ def monthly_snapshot_append(spark: SparkSession, source_dir: str, month: dt.date
     path = store.table_path(root, "contract_status_history", "snapshots")
     return incremental.append_monthly_snapshot(spark, path, Book.read(spark, source_dir),
                                                month or incremental.previous_month())
+
+
+# ---------------------------------------------------------------- models of behaviour
+
+def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the write-off model with a six-month time holdout, store the
+    model and its holdout ROC AUC, and score every live contract."""
+    book = Book.read(spark, source_dir)
+    history = book.contract_status_historical.checkpoint()
+    fitted = risk_model.train(history)
+    root = store.warehouse_root(spark, source_dir)
+    path = store.table_path(root, "default_risk_model", "models")
+    version = f"{path}/v{int(time.time() * 1000):015d}"
+    fitted.model.write().save(f"{version}/model")
+    metrics = spark.createDataFrame(
+        [(fitted.holdout_auc, fitted.train_rows, fitted.test_rows)],
+        "holdout_roc_auc double, train_examples long, test_examples long")
+    store.publish_table(metrics, store.table_path(root, "default_risk_metrics", "models"))
+    log.info("default risk model: holdout ROC AUC %.4f on %d examples", fitted.holdout_auc, fitted.test_rows)
+    return risk_model.score_latest(fitted.model, history)
+
+
+def repayment_behaviour_segments(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return behaviour.repayment_behaviour_segments(Book.read(spark, source_dir), as_of)
+
+
+def collections_forecast(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return behaviour.collections_forecast(Book.read(spark, source_dir), as_of)
