@@ -21,8 +21,37 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "fct_billing_cycle": ("stg_contracts", "stg_deals", "payment_log"),
     "contract_status_current": ("stg_contracts", "stg_deals", "fct_billing_cycle"),
     "contract_status_historical": ("stg_contracts", "stg_deals", "fct_billing_cycle"),
+    "contract_status_as_of": ("fct_billing_cycle",),
     "contract_acq": ("stg_contracts", "stg_deals", "stg_reps"),
     "dim_contracts": ("stg_contracts", "stg_customers", "stg_reps", "stg_regions", "stg_deals"),
+    "cash_rows": ("payment_dedup",),
+    "settled_payments": ("stg_payments",),
+    "payment_validation": ("stg_contracts", "stg_deals"),
+    "unallocated_payments": ("stg_contracts", "stg_deals"),
+    "payment_log_settled_only": ("settled_payments", "stg_deals", "stg_contracts"),
+    "payment_cash_deltas": ("stg_payments", "stg_deals", "stg_contracts"),
+    "cycle_status_detail": ("fct_billing_cycle",),
+    "collections_monthly": ("cash_rows", "stg_contracts", "stg_customers", "stg_regions"),
+    "overpayment_credits": ("payment_log", "stg_contracts", "stg_deals"),
+    "cash_vs_credit_reconciliation": ("fct_billing_cycle", "stg_payments", "stg_deals"),
+    "rep_incentive_cycles_monthly": ("fct_billing_cycle",),
+    "payment_timing_distribution": ("fct_billing_cycle",),
+    "collection_efficiency": ("fct_billing_cycle", "cash_rows"),
+    "cohort_repayment_curves": ("contract_status_historical",),
+    "portfolio_at_risk_monthly": ("contract_status_historical",),
+    "lifecycle_milestones": ("contract_status_historical",),
+    "first_arrears_time": ("contract_status_historical",),
+    "risk_migration_matrix": ("contract_status_historical",),
+    "snapshot_consistency": ("contract_status_historical",),
+    "status_change_log": ("contract_status_historical",),
+    "contract_end_audit": ("stg_contracts", "stg_deals"),
+    "arrears_aging": ("contract_status_current",),
+    "customer_exposure": ("contract_status_current",),
+    "region_portfolio_summary": ("contract_status_current", "dim_contracts"),
+    "rep_departure_book": ("contract_status_current",),
+    "rep_performance_monthly": ("contract_acq", "contract_status_current"),
+    "status_label_disagreement": ("stg_contracts", "contract_status_current"),
+    "expected_cashflow_schedule": ("fct_billing_cycle", "contract_status_current"),
 }
 
 
