@@ -52,12 +52,13 @@ def _metrics(cycles: DataFrame, keys: list[str], paid: Column, as_of: Column, po
         ontime = F.count_if(on_time)
         late = F.count_if(late_labels)
         last_payment = F.max(F.col("payment_date"))
-    return cycles.groupBy(*keys).agg(
-        *[F.min(a).alias(a) for a in _ATTRIBUTES],
+    # Contract attributes are constant per contract, so they are grouping
+    # keys rather than min() aggregates: every aggregate buffer then has a
+    # fixed width and Spark plans a hash aggregate instead of sorting.
+    return cycles.groupBy(*keys, *_ATTRIBUTES, "cost_price").agg(
         F.count(F.lit(1)).alias("total_billing_cycles"),
         F.count_if(paid).alias("cycles_paid"),
         F.count_if(~paid).alias("cycles_unpaid"),
-        F.min("cost_price").alias("cost_price"),
         amount_paid.cast("decimal(22,2)").alias("total_amount_paid"),
         ontime.alias("ontime_payments"),
         late.alias("late_payments"),

@@ -13,8 +13,9 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import quality
+from ledgerline.operators import payments, quality
 from ledgerline.plans import behaviour, checks, incremental, refresh, reports, risk_model
 from ledgerline.sources import load, store
 from ledgerline.plans.models import Book
@@ -94,7 +95,18 @@ def unallocated_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_validation(Book.read(spark, source_dir))
+    """Validate every delivered payment row: valid rows go to a clean
+    payments table, the others with their reason to a quarantine table;
+    returns the number of rows per reason."""
+    book = Book.read(spark, source_dir)
+    root = store.warehouse_root(spark, source_dir)
+    rows = reports.payment_validation_rows(book).checkpoint()
+    valid = rows.filter("reason = 'valid'")
+    store.publish_table(payments.expand_copies(valid).drop("reason"),
+                        store.table_path(root, "payments_clean", "staging"))
+    store.publish_table(payments.expand_copies(rows.filter("reason != 'valid'")),
+                        store.table_path(root, "payments_quarantine", "staging"))
+    return rows.groupBy("reason").agg(F.sum("copies").cast("long").alias("rows"))
 
 
 def payment_log_settled_only(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +174,11 @@ def snapshot_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.status_change_log(Book.read(spark, source_dir))
+    """Label runs from the monthly history, merged into the stored change
+    log (periods close when labels change); returns the stored log."""
+    root = store.warehouse_root(spark, source_dir)
+    runs = reports.status_change_log(Book.read(spark, source_dir))
+    return incremental.merge_change_log(spark, store.table_path(root, "status_change_log", "analytics"), runs)
 
 
 def contract_end_audit(spark: SparkSession, source_dir: str) -> DataFrame:
