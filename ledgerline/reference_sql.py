@@ -52,6 +52,10 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "rep_performance_monthly": ("contract_acq", "contract_status_current"),
     "status_label_disagreement": ("stg_contracts", "contract_status_current"),
     "expected_cashflow_schedule": ("fct_billing_cycle", "contract_status_current"),
+    "payment_expected_progress": ("stg_payments", "stg_deals", "stg_contracts"),
+    "cycle_cash_allocation": ("fct_billing_cycle", "cash_rows"),
+    "contract_status_documented": ("cycle_cash_allocation", "cash_rows", "stg_contracts", "stg_deals"),
+    "contract_progress_metrics": ("fct_billing_cycle", "contract_status_current", "contract_status_historical"),
 }
 
 
