@@ -29,11 +29,10 @@ from ledgerline.functions.policy import DEFAULT_POLICY, Policy
 
 
 def _plan_terms(deals: DataFrame, deal_id: int) -> tuple[Column, Column]:
-    """Setup and monthly amount of one plan, as scalar subqueries."""
-    plan = deals.filter(F.col("deal_id") == deal_id)
-    setup = plan.agg(F.max("setup_amount")).scalar()
-    monthly = plan.agg(F.max("monthly_payment")).scalar()
-    return setup, monthly
+    """Setup and monthly amount of one plan, from one scalar subquery."""
+    terms = deals.filter(F.col("deal_id") == deal_id).agg(
+        F.struct(F.max("setup_amount").alias("setup"), F.max("monthly_payment").alias("monthly"))).scalar()
+    return terms.getField("setup"), terms.getField("monthly")
 
 
 def level_of(cash: Column, setup: Column, monthly: Column) -> Column:

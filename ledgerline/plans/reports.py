@@ -465,6 +465,15 @@ def _with_previous(h: DataFrame) -> DataFrame:
             .withColumn("prev_paid", F.lag("cycles_paid").over(w)))
 
 
+def _with_history(book: Book, history: DataFrame) -> Book:
+    """A view of ``book`` whose monthly history is ``history`` (for example a
+    checkpointed copy that several reports read)."""
+    clone = Book(book.sources, book.policy)
+    clone.__dict__.update({k: v for k, v in book.__dict__.items() if k not in ("sources", "policy")})
+    clone.__dict__["contract_status_historical"] = history
+    return clone
+
+
 def risk_migration_matrix(book: Book) -> DataFrame:
     h = _with_previous(book.contract_status_historical.select(
         "contract_id", "snapshot_date", "risk_category", "cycles_paid"))
@@ -475,13 +484,16 @@ def risk_migration_matrix(book: Book) -> DataFrame:
 
 
 def snapshot_consistency(book: Book) -> DataFrame:
+    """History rows breaking a counting law, in one pass over the history:
+    paid + unpaid != total ('count_sum'), or fewer paid cycles than at the
+    contract's previous snapshot ('paid_decrease')."""
     h = _with_previous(book.contract_status_historical.select(
         "contract_id", "snapshot_date", "risk_category", "cycles_paid", "cycles_unpaid", "total_billing_cycles"))
-    count_sum = h.filter(F.col("cycles_paid") + F.col("cycles_unpaid") != F.col("total_billing_cycles")).select(
-        F.lit("count_sum").alias("check"), "contract_id", "snapshot_date")
-    decrease = h.filter(F.col("cycles_paid") < F.col("prev_paid")).select(
-        F.lit("paid_decrease").alias("check"), "contract_id", "snapshot_date")
-    return count_sum.unionByName(decrease)
+    checks = F.array_compact(F.array(
+        F.when(F.col("cycles_paid") + F.col("cycles_unpaid") != F.col("total_billing_cycles"), F.lit("count_sum")),
+        F.when(F.col("cycles_paid") < F.col("prev_paid"), F.lit("paid_decrease")),
+    ))
+    return h.select(F.explode(checks).alias("check"), "contract_id", "snapshot_date")
 
 
 def status_change_log(book: Book) -> DataFrame:
@@ -593,9 +605,11 @@ def risk_state_projection(book: Book, horizons: int = 12) -> DataFrame:
     bounded by the number of categories whatever the book's size.
     """
     cats = list(RISK_CATEGORIES)
+    h = book.contract_status_historical.select(
+        "contract_id", "snapshot_date", "risk_category", "cycles_paid").checkpoint()
+    book = _with_history(book, h)
     moves = risk_migration_matrix(book).filter(F.col("from_category") != "new").groupBy(
         "from_category", "to_category").agg(F.sum("contracts").alias("n")).collect()
-    h = book.contract_status_historical
     last = h.agg(F.max("snapshot_date")).scalar()
     mix = h.filter(F.col("snapshot_date") == last).groupBy("risk_category").count().collect()
     idx = {c: i for i, c in enumerate(cats)}

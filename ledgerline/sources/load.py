@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.sources import store
 from ledgerline.sources.schemas import REQUIRED_COLUMNS, SOURCE_NAMES, SOURCE_SCHEMAS, key_column
@@ -34,8 +35,14 @@ def _defaults(load_time: Column) -> dict[str, dict[str, Column]]:
 def typed_source(spark: SparkSession, base: str, table: str, load_time: Column) -> DataFrame:
     """The source with declared types; absent columns take their default."""
     path = source_path(base, table)
-    present = set(spark.read.parquet(path).columns)
-    raw = spark.read.parquet(path)
+    declared = SOURCE_SCHEMAS[table]
+    file_fields = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    present = set(file_fields)
+    kept = [f for f in declared.fields if f.name in present]
+    if all(file_fields[f.name] == f.dataType for f in kept):
+        raw = spark.read.schema(T.StructType(kept)).parquet(path)  # the declared schema, no inference
+    else:
+        raw = spark.read.parquet(path)  # stored types differ: cast below
     defaults = _defaults(load_time)[table]
     cols = []
     for field in SOURCE_SCHEMAS[table].fields:
