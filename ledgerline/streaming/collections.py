@@ -4,13 +4,13 @@ A re-sent payment id replaces its earlier version, so a day's total can go
 down as well as up. Three tables are kept:
 
 * ``winners``: the deduplicated payment per id, bucketed by id;
-* ``by_day``: the winning settled rows, partitioned by payment date;
+* ``by_month``: the winning settled rows, partitioned by payment month;
 * ``totals``: payments and amount per day, published as a new version.
 
-Per micro-batch the touched ids' old and new winners give the affected days
-(recorded per batch id first, so a replay still knows them); those day
-partitions are rebuilt, then the winners, then the affected days' totals.
-Each step is idempotent for a replayed batch.
+Per micro-batch the touched ids' old and new winners give the affected
+months (recorded per batch id first, so a replay still knows them); those
+month partitions are rebuilt, then the winners, then the totals of the days
+in those months. Each step is idempotent for a replayed batch.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def _cash(df: DataFrame) -> DataFrame:
 
 
 def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, buckets: int = BUCKETS) -> DataFrame:
-    winners_path, by_day_path = f"{out}/winners", f"{out}/by_day"
-    totals_path, affected_path = f"{out}/totals", f"{out}/affected_days"
+    winners_path, by_month_path = f"{out}/winners", f"{out}/by_month"
+    totals_path, affected_path = f"{out}/totals", f"{out}/affected_months"
+    month = F.trunc(F.col("payment_date"), "month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).filter(F.col("id").isNotNull())
@@ -46,28 +47,29 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
                .filter(F.col("id").isNotNull()).join(F.broadcast(hit), BUCKET, "left_semi")
                .join(touched, "id", "left_semi").drop(BUCKET))
         new = payment_dedup(old.unionByName(rows)).checkpoint()
-        days = _cash(old).select("payment_date").unionByName(_cash(new).select("payment_date"))
-        recorded = read_or_empty(spark, affected_path, "payment_date date, batch_id long").filter(
-            F.col("batch_id") == batch_id).select("payment_date")
-        affected = days.unionByName(recorded).distinct().checkpoint()
+        months = _cash(old).select(month.alias("pay_month")).unionByName(_cash(new).select(month.alias("pay_month")))
+        recorded = read_or_empty(spark, affected_path, "pay_month date, batch_id long").filter(
+            F.col("batch_id") == batch_id).select("pay_month")
+        affected = months.unionByName(recorded).distinct().checkpoint()
         overwrite_partitions(affected.withColumn("batch_id", F.lit(batch_id)), affected_path, "batch_id")
-        current = read_or_empty(spark, by_day_path, WINNER_SCHEMA).filter(F.col("id").isNotNull()) \
-            .join(F.broadcast(affected), "payment_date", "left_semi").join(touched, "id", "left_anti")
-        fresh_days = _cash(new).join(F.broadcast(affected), "payment_date", "left_semi")
-        placeholders = affected.select(*[F.lit(None).cast(t).alias(n) for n, t in
-                                         (c.split(" ") for c in WINNER_SCHEMA.split(", ")) if n != "payment_date"],
-                                       "payment_date")
-        day_rows = current.unionByName(fresh_days).unionByName(placeholders).checkpoint()
-        overwrite_partitions(day_rows, by_day_path, "payment_date")
+        current = (read_or_empty(spark, by_month_path, WINNER_SCHEMA + ", pay_month date")
+                   .filter(F.col("id").isNotNull()).join(F.broadcast(affected), "pay_month", "left_semi")
+                   .join(touched, "id", "left_anti"))
+        fresh = _cash(new).withColumn("pay_month", month).join(F.broadcast(affected), "pay_month", "left_semi")
+        placeholders = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields],
+                                       "pay_month")
+        month_rows = current.unionByName(fresh).unionByName(placeholders).checkpoint()
+        overwrite_partitions(month_rows, by_month_path, "pay_month")
         replace_keys(spark, winners_path, "id", touched, new, WINNER_SCHEMA, buckets)
-        day_totals = (spark.read.parquet(by_day_path).filter(F.col("id").isNotNull())
-                      .join(F.broadcast(affected), "payment_date", "left_semi")
+        day_totals = (spark.read.parquet(by_month_path).filter(F.col("id").isNotNull())
+                      .join(F.broadcast(affected), "pay_month", "left_semi")
                       .groupBy("payment_date").agg(F.count(F.lit(1)).alias("payments"),
                                                    F.sum("amount").cast("decimal(22,2)").alias("amount")))
         previous = (store.read_table(spark, totals_path) if store.committed_versions(spark, totals_path)
                     else spark.createDataFrame([], TOTALS_SCHEMA))
-        merged = previous.join(F.broadcast(affected), "payment_date", "left_anti").unionByName(day_totals)
-        store.publish_table(merged.checkpoint(), totals_path)
+        kept = previous.withColumn("pay_month", month).join(F.broadcast(affected), "pay_month", "left_anti") \
+            .drop("pay_month")
+        store.publish_table(kept.unionByName(day_totals).checkpoint(), totals_path)
 
     run_batches(payment_feed(spark, landing_dir), f"{out}/_checkpoint", apply)
     if not store.committed_versions(spark, totals_path):
