@@ -28,5 +28,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
-    j = ordered.join(F.broadcast(offsets), part == F.col("_part"))
+    j = ordered.join(F.broadcast(offsets), part == F.col("_part"))  # one row per partition
     return j.select((F.col("_offset") + index + 1).cast("long").alias(name), *df.columns)

@@ -82,7 +82,9 @@ def collections_forecast(book: Book, as_of: dt.date | str | None = None, months:
     horizon_end = F.last_day(F.add_months(t, months))
     upcoming = (cycles.filter(F.col("payment_date").isNull() & (F.col("due_date") > t)
                               & (F.col("due_date") <= horizon_end))
-                .join(current, "contract_id", "inner").join(F.broadcast(rates), "risk_category", "left"))
+                .join(current, "contract_id", "inner")
+                # one rate per risk category: four rows at most
+                .join(F.broadcast(rates), "risk_category", "left"))
     return upcoming.groupBy(month_key(F.col("due_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("cycles_due"),
         F.count_distinct("contract_id").alias("contracts"),

@@ -42,7 +42,7 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).filter(F.col("id").isNotNull())
         touched = rows.select("id").distinct().checkpoint()
-        hit = touched.select(bucket_of(F.col("id"), buckets).alias(BUCKET)).distinct()
+        hit = touched.select(bucket_of(F.col("id"), buckets).alias(BUCKET)).distinct()  # <= buckets rows
         old = (read_or_empty(spark, winners_path, WINNER_SCHEMA + f", {BUCKET} int")
                .filter(F.col("id").isNotNull()).join(F.broadcast(hit), BUCKET, "left_semi")
                .join(touched, "id", "left_semi").drop(BUCKET))
@@ -50,6 +50,7 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
         months = _cash(old).select(month.alias("pay_month")).unionByName(_cash(new).select(month.alias("pay_month")))
         recorded = read_or_empty(spark, affected_path, "pay_month date, batch_id long").filter(
             F.col("batch_id") == batch_id).select("pay_month")
+        # one row per calendar month touched: bounded by the date range, safe to broadcast
         affected = months.unionByName(recorded).distinct().checkpoint()
         overwrite_partitions(affected.withColumn("batch_id", F.lit(batch_id)), affected_path, "batch_id")
         current = (read_or_empty(spark, by_month_path, WINNER_SCHEMA + ", pay_month date")

@@ -42,7 +42,7 @@ def _store_deltas(batch: DataFrame, batch_id: int, out: str, buckets: int) -> Da
 
 
 def _touched_payments(spark: SparkSession, out: str, touched: DataFrame, buckets: int) -> DataFrame:
-    hit = touched.select(bucket_of(F.col("contract_id"), buckets).alias(BUCKET)).distinct()
+    hit = touched.select(bucket_of(F.col("contract_id"), buckets).alias(BUCKET)).distinct()  # <= buckets rows
     return (spark.read.parquet(f"{out}/deltas").join(F.broadcast(hit), BUCKET, "left_semi")
             .join(touched, "contract_id", "left_semi").select("contract_id", "payment_date", "deal_id", "amount"))
 
