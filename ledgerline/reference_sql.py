@@ -13,7 +13,7 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FOLDERS = (_HERE / "operators", _HERE / "plans")
+_FOLDERS = (_HERE / "operators", _HERE / "plans", _HERE / "sources")
 
 # Models each statement reads besides the raw tables.
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
@@ -56,6 +56,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "cycle_cash_allocation": ("fct_billing_cycle", "cash_rows"),
     "contract_status_documented": ("cycle_cash_allocation", "cash_rows", "stg_contracts", "stg_deals"),
     "contract_progress_metrics": ("fct_billing_cycle", "contract_status_current", "contract_status_historical"),
+    "history_listing": ("contract_status_historical",),
 }
 
 
@@ -80,10 +81,20 @@ def _ordered(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def statement(name: str) -> str:
-    """Self-contained SQL for ``name`` over the raw tables."""
-    deps = _ordered(name, [])
+def compose(text: str, reads: tuple[str, ...] = ()) -> str:
+    """Self-contained SQL for ``text``, a query over the raw tables and the
+    named statements in ``reads`` (inlined as CTEs with their own inputs)."""
+    deps: list[str] = []
+    for dep in reads:
+        if dep not in deps:
+            _ordered(dep, deps)
+            deps.append(dep)
     if not deps:
-        return _text(name)
+        return text
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_text(name)}\n) AS result"
+    return f"WITH {ctes}\nSELECT * FROM (\n{text}\n) AS result"
+
+
+def statement(name: str) -> str:
+    """Self-contained SQL for ``name`` over the raw tables."""
+    return compose(_text(name), DEPENDENCIES.get(name, ()))
