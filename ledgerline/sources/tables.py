@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 
@@ -48,3 +49,27 @@ class Sources:
 
 def read_sources(spark: SparkSession, base: str) -> Sources:
     return Sources(**{n: read_source(spark, base, n) for n in SOURCE_NAMES})
+
+
+def read_source_jdbc(spark: SparkSession, url: str, name: str, schema: str = "oltp",
+                     properties: dict[str, str] | None = None, predicates: list[str] | None = None) -> DataFrame:
+    """One source table from a relational database, cast to its declared types.
+
+    ``predicates`` splits the read into one partition per predicate (for
+    example ``["mod(abs(hashtext(id)), 16) = 0", ...]``), so a large table is
+    read in parallel instead of through one connection.
+    """
+    props = dict(properties or {})
+    table = f"{schema}.{name}" if schema else name
+    if predicates:
+        raw = spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    else:
+        raw = spark.read.jdbc(url, table, properties=props)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name].fields])
+
+
+def read_sources_jdbc(spark: SparkSession, url: str, schema: str = "oltp", properties: dict[str, str] | None = None,
+                      predicates: dict[str, list[str]] | None = None) -> Sources:
+    """The six sources over JDBC; ``predicates`` maps a table to its split."""
+    predicates = predicates or {}
+    return Sources(**{n: read_source_jdbc(spark, url, n, schema, properties, predicates.get(n)) for n in SOURCE_NAMES})
