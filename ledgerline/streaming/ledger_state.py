@@ -97,8 +97,9 @@ def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book:
                        _status(book, book.stg_contracts.limit(0), book.stg_payments.limit(0), as_of).schema.fields)
     if not store.exists(spark, f"{status_path}/_SUCCESS"):
         initial = _status(book, book.stg_contracts, book.stg_payments.limit(0), as_of)
-        initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)).write.mode("overwrite") \
-            .partitionBy(BUCKET).parquet(status_path)
+        overwrite_partitions(initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)),
+                             status_path, BUCKET)
+        store.touch(spark, f"{status_path}/_SUCCESS")
         overwrite_partitions(_lock_event(initial.limit(0), initial, -1), f"{out}/lock_events", "batch_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
