@@ -183,3 +183,11 @@ def test_approximate_sketches_within_bounds(spark, data_dir):
         for qq, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert any(abs(rank / len(v) - qq) <= 0.01 for rank in ranks) or len(v) < 100
+
+
+def test_identity_clusters_long_chain(spark):
+    # made-up contacts: 300 records in one chain, neighbours alternately
+    # sharing a phone (0-1, 2-3, ...) and an email (1-2, 3-4, ...)
+    rows = [(f"C{i:04d}", f"e{(i + 1) // 2}@x.test", f"{i // 2}") for i in range(300)]
+    out = identity_clusters(spark.createDataFrame(rows, "id string, email string, phone_number string")).collect()
+    assert {r.cluster_id for r in out} == {"C0000"} and {r.cluster_size for r in out} == {300}
