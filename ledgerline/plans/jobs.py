@@ -61,7 +61,13 @@ def contract_status_current(spark: SparkSession, source_dir: str, as_of: AsOf =
 
 
 def contract_status_historical(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Book.read(spark, source_dir).contract_status_historical
+    """Build the monthly history, store it partitioned by snapshot month (a
+    reader of one month then scans one folder) and return the stored table."""
+    history = Book.read(spark, source_dir).contract_status_historical
+    root = store.warehouse_root(spark, source_dir)
+    version = store.publish_table(history, store.table_path(root, "contract_status_historical", "analytics"),
+                                  ["snapshot_month_key"])
+    return spark.read.schema(history.schema).parquet(version).select(*history.columns)
 
 
 def contract_acq(spark: SparkSession, source_dir: str) -> DataFrame:
