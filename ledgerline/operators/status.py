@@ -93,10 +93,10 @@ def contract_status_current(cycles: DataFrame, as_of: dt.date | str | None = Non
     return _labels(m, t, policy).select(*STATUS_COLUMNS)
 
 
-def contract_status_as_of(cycles: DataFrame, as_of: dt.date | str,
+def contract_status_as_of(cycles: DataFrame, as_of: dt.date | str | None = None,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Point-in-time scorecard: only credits dated on or before ``as_of``
-    count, so later payments change nothing."""
+    (today when omitted) count, so later payments change nothing."""
     t = as_of_column(as_of)
     paid = F.col("payment_date").isNotNull() & (F.col("payment_date") <= t)
     started = cycles.filter(F.col("contract_start_date") <= t)

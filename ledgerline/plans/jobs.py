@@ -248,7 +248,7 @@ def contract_age_flags(spark: SparkSession, source_dir: str, as_of: AsOf = None)
 
 
 def contract_status_as_of(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return Book.read(spark, source_dir).contract_status_as_of(as_of or dt.date.today())
+    return Book.read(spark, source_dir).contract_status_as_of(as_of)
 
 
 # ---------------------------------------------------------------- quality and builds

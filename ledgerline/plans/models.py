@@ -71,7 +71,7 @@ class Book:
     def contract_status_current(self, as_of: dt.date | str | None = None) -> DataFrame:
         return status.contract_status_current(self.fct_billing_cycle, as_of, self.policy)
 
-    def contract_status_as_of(self, as_of: dt.date | str) -> DataFrame:
+    def contract_status_as_of(self, as_of: dt.date | str | None = None) -> DataFrame:
         return status.contract_status_as_of(self.fct_billing_cycle, as_of, self.policy)
 
     @cached_property
