@@ -1,16 +1,8 @@
 """Customer identity resolution: connected components of shared contacts.
 
 Two records are linked when they share a normalised email or phone. Records
-and contact values form a bipartite graph; each round every contact value
-takes the smallest record id among its records (a grouped ``min``, combined
-map-side, so a household phone shared by thousands of records is never one
-task's raw group) and every record takes the smallest label among its
-contact values, then also the label of its label (pointer jumping), which
-halves long chains every round so the number of rounds grows with the log
-of the longest chain. Labels only decrease, and the loop stops when a round
-changes nothing. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage (plans stay small) and lets a lost
-executor recompute from the last round instead of the first.
+and contact values are the two kinds of node of one link table, so a phone
+shared by thousands of records costs one link each, never all their pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import connected_components
+
+
 def contact_edges(customers: DataFrame) -> DataFrame:
     """(customer_id, contact) pairs for usable emails and phone numbers."""
     email = F.lower(F.trim(F.col("email")))
@@ -29,30 +24,14 @@ def contact_edges(customers: DataFrame) -> DataFrame:
     return emails.unionByName(phones).filter(F.col("customer_id").isNotNull()).distinct()
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its component, binary order)
-    and cluster_size, one row per customers row. Raises if the labels have
-    not settled after ``max_rounds`` rounds rather than return partial
-    clusters."""
-    edges = contact_edges(customers).checkpoint()
-    labels = (customers.select(F.col("id").alias("customer_id")).filter(F.col("customer_id").isNotNull())
-              .distinct().withColumn("label", F.col("customer_id")).checkpoint())
-    for _ in range(max_rounds):
-        contact_label = edges.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("c_label"))
-        proposed = edges.join(contact_label, "contact").groupBy("customer_id").agg(F.min("c_label").alias("p"))
-        moved = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"))
-        parent = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("grand"))
-        new = moved.join(parent, "label", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    and cluster_size, one row per customers row."""
+    record = F.struct(F.lit(0).alias("kind"), F.col("customer_id").alias("id"))
+    contact = F.struct(F.lit(1).alias("kind"), F.col("contact").alias("id"))  # sorts after every record
+    found = connected_components(contact_edges(customers).select(record.alias("a"), contact.alias("b")))
+    labels = found.filter("node.kind = 0").select(
+        F.col("node.id").alias("customer_id"), F.col("component.id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     rows = customers.select(F.col("id").alias("customer_id"))
     return rows.join(labels, "customer_id", "left").join(sizes, "label", "left").select(
