@@ -91,18 +91,23 @@ def grow(vectors: np.ndarray, leaf: int, spill: float, rng: np.random.Generator)
     return Tree(np.array(directions), np.array(thresholds), np.array(children, int).reshape(-1, 2), leaves)
 
 
-def _first_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row, the smallest leaf (not below 0) that is in both."""
-    same = (a[:, :, None] == b[:, None, :]) & (a[:, :, None] >= 0)
-    return np.where(same.any(axis=2), a, np.iinfo(np.int32).max).min(axis=1)
-
-
-def compare_leaf(leaf: int, first: tuple, second: tuple | None, least: float) -> tuple[dict[int, int], list[tuple[int, int]]]:
-    """``first`` and ``second``: (ids, copies, unit vectors, leaves of each). Among the first, or between both,
-    counts each id's links to others that this leaf is the first to see, weighted by copies, and returns
-    the links that join parts not joined before."""
-    ids, copies, units, leaves = first
-    other_ids, other_copies, other_units, other_leaves = second or first
+def earlier_leaves(leaf: int, counts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Which leaves before ``leaf`` each row is in, as packed bits. ``leaves``
+    lists those of all rows, one row after another, ``counts`` of each."""
+    before = leaves < leaf
+    names, column = np.unique(leaves[before], return_inverse=True)
+    bits = np.zeros((len(counts), len(names)), bool)
+    bits[np.repeat(np.arange(len(counts)), counts)[before], column] = True
+    return np.packbits(bits, axis=1)
+
+
+def compare_leaf(first: tuple, second: tuple | None, least: float) -> tuple[dict[int, int], list[tuple[int, int]]]:
+    """``first`` and ``second``: (ids, copies, unit vectors, earlier leaves) of a
+    leaf's rows. Among the first, or between both, counts each id's links to
+    others that no earlier leaf has seen, weighted by copies, and returns the
+    links that join parts not joined before."""
+    ids, copies, units, earlier = first
+    other_ids, other_copies, other_units, other_earlier = second or first
     links, joins, parent = {}, [], {}
 
     def root(x: int) -> int:
@@ -117,9 +122,9 @@ def compare_leaf(leaf: int, first: tuple, second: tuple | None, least: float) ->
         i += start
         if second is None:
             i, j = i[i < j], j[i < j]
-        for at in range(0, len(i), 65_536):
-            a, b = i[at:at + 65_536], j[at:at + 65_536]
-            own = _first_common(leaves[a], other_leaves[b]) == leaf
+        for at in range(0, len(i), 16_384):
+            a, b = i[at:at + 16_384], j[at:at + 16_384]
+            own = ~(earlier[a] & other_earlier[b]).any(axis=1)
             a, b = a[own], b[own]
             for rows, names, more in ((a, ids, other_copies[b]), (b, other_ids, copies[a])):
                 total = np.bincount(rows, weights=more, minlength=0)
@@ -218,15 +223,16 @@ def _compare(dropped: DataFrame, least: float, settings: ForestSettings) -> Data
     def compare(leaf: pa.Table) -> pa.Table:
         low, high = leaf["low"][0].as_py(), leaf["high"][0].as_py()
 
+        earlier = earlier_leaves(leaf["leaf"][0].as_py(), pc.list_value_length(leaf["leaves"]).to_numpy(),
+                                 pc.list_flatten(leaf["leaves"]).to_numpy())
+
         def side(part: int) -> tuple:
-            some = leaf.filter(pc.equal(leaf["part"], part)).combine_chunks()
-            counts = pc.list_value_length(some["leaves"]).to_numpy()
-            padded = np.full((len(counts), max(counts, default=1)), -1, np.int32)
-            padded[np.arange(padded.shape[1]) < counts[:, None]] = pc.list_flatten(some["leaves"]).to_numpy()
-            units = _units(some["vector"], len(counts)) if len(counts) else np.empty((0, leaf["length"][0].as_py()))
-            return some["node"].to_numpy(), some["copies"].to_numpy(), units, padded
-
-        links, joins = compare_leaf(leaf["leaf"][0].as_py(), side(low), side(high) if high > low else None, least)
+            own = leaf["part"].to_numpy() == part
+            some = leaf.filter(pa.array(own))
+            units = _units(some["vector"], len(some)) if len(some) else np.empty((0, leaf["length"][0].as_py()))
+            return some["node"].to_numpy(), some["copies"].to_numpy(), units, earlier[own]
+
+        links, joins = compare_leaf(side(low), side(high) if high > low else None, least)
         return pa.table({"a": pa.array([*links, *(a for a, _ in joins)], pa.int64()),
                          "b": pa.array([None] * len(links) + [b for _, b in joins], pa.int64()),
                          "links": pa.array([*links.values()] + [0] * len(joins), pa.int64())})
