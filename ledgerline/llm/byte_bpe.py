@@ -26,7 +26,7 @@ from ledgerline.llm.tables import slices
 from ledgerline.llm.vocabulary import PIECE, SPLIT_PATTERN, read_ranks
 
 # Pieces of text, and runs of ids, that a worker remembers.
-REMEMBERED = 350_000
+REMEMBERED = 1_000_000
 
 # Documents encoded together; new words are merged in one query for all of them.
 TOGETHER = 1024
