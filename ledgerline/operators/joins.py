@@ -1,24 +1,10 @@
-"""Join helpers that keep broadcasts and NULL keys safe at scale."""
+"""Joins whose keys are often NULL."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table we are willing to broadcast by hint. Price plans and
-# regions are a handful of rows; anything bigger is left to the planner.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast only after checking it has at most
-    ``max_rows`` rows; otherwise unchanged, so the planner picks a shuffle
-    join. The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        how: str = "left") -> DataFrame:
     """Left join where ``left_key`` may be NULL on a large share of rows.

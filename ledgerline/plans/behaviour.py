@@ -64,10 +64,11 @@ def repayment_behaviour_segments(book: Book, as_of: dt.date | str | None = None)
 
 def collections_forecast(book: Book, as_of: dt.date | str | None = None, months: int = 6) -> DataFrame:
     """Expected settled cash per month for the ``months`` months after
-    ``as_of``: each unpaid scheduled cycle due in the month, on a contract
+    ``as_of`` (by default the day the latest payment was loaded): each unpaid scheduled cycle due in the month, on a contract
     not written off, weighted by the historical probability that a cycle is
     paid within its due month given the contract's risk category at the
     previous month end."""
+    as_of = as_of or book.sources.payments.agg(F.max("created_at").cast("date")).first()[0]
     t = as_of_column(as_of)
     cycles = book.fct_billing_cycle
     history = book.contract_status_historical.select("contract_id", "snapshot_date", "risk_category")

@@ -259,14 +259,20 @@ def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_test_suite(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                      fail_on_error: bool = False) -> DataFrame:
-    """Build and store the models (resuming a finished build), run the 74
-    declared checks over the stored tables, store the report and return it.
-    With ``fail_on_error`` a failing error-severity check raises."""
+    """Build and store the models, run the 74 declared checks over the stored
+    tables, store the report and return it. If an error-severity check fails, that is logged as an error
+    and the folder ``failed_checks`` gets an entry that a scheduler can watch;
+    with ``fail_on_error`` it also raises."""
     root = store.warehouse_root(spark, source_dir)
     refresh.refresh_models(spark, source_dir, root, as_of, run_checks=True)
     report = store.read_table(spark, store.table_path(root, "model_test_report", "public"))
-    if fail_on_error:
+    try:
         quality.enforce(report)
+    except quality.DataQualityError as failure:
+        log.error("%s", failure)
+        store.mkdir(spark, f"{root}/failed_checks/{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}")
+        if fail_on_error:
+            raise
     return report
 
 

@@ -3,8 +3,8 @@
 ``Book`` wires the operators together lazily. Nothing runs until a caller
 writes or collects a model, and each model is one Catalyst plan over the
 source scans, so pruning and pushdown reach the Parquet files. Price plans
-and regions are lookup tables: each is checked to be small before it is
-marked for broadcast, and every join against it is then a map-side lookup.
+and regions are lookup tables of a few rows, which Spark broadcasts by their
+file size, so every join against them is a map-side lookup.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.policy import DEFAULT_POLICY, Policy
 from ledgerline.operators import billing, dimensions, ledger, staging, status
-from ledgerline.operators.joins import broadcast_bounded
 from ledgerline.sources.tables import Sources, read_sources
 
 
@@ -33,7 +32,7 @@ class Book:
     # staging
     @cached_property
     def stg_regions(self) -> DataFrame:
-        return broadcast_bounded(staging.stg_regions(self.sources.regions))
+        return staging.stg_regions(self.sources.regions)
 
     @cached_property
     def stg_reps(self) -> DataFrame:
@@ -45,7 +44,7 @@ class Book:
 
     @cached_property
     def stg_deals(self) -> DataFrame:
-        return broadcast_bounded(staging.stg_deals(self.sources.deals))
+        return staging.stg_deals(self.sources.deals)
 
     @cached_property
     def stg_contracts(self) -> DataFrame:

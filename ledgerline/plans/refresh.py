@@ -3,9 +3,9 @@
 Each model is published as a new committed version (see ``store``) and the
 next model reads the stored result, which cuts the lineage at every model
 the way a warehouse build does. A run is identified by its inputs (source
-location, evaluation date, default layer); a marker records each finished
-model, so a rerun after a stop skips what is done and reads it back instead
-of rebuilding it. After the build the declared checks run over the stored
+files with their sizes and times, evaluation date, default layer); a marker
+records each finished model, so a rerun after a stop skips what is done and
+reads it back. A run that completed is closed: the next one builds anew. After the build the declared checks run over the stored
 tables and their report is stored too.
 """
 
@@ -21,6 +21,8 @@ from ledgerline.functions.dates import as_of_column
 from ledgerline.plans import checks
 from ledgerline.plans.models import Book
 from ledgerline.sources import store
+from ledgerline.sources.schemas import SOURCE_NAMES
+from ledgerline.sources.tables import source_path
 
 STAGING = ("stg_regions", "stg_reps", "stg_customers", "stg_deals", "stg_contracts", "stg_payments")
 ANALYTICS = ("payment_log", "fct_billing_cycle", "contract_acq", "dim_contracts", "contract_status_current",
@@ -34,15 +36,24 @@ def layer_of(model: str, default_layer: str) -> str:
     return FIXED_LAYERS.get(model, default_layer).strip()
 
 
-def _run_key(source_dir: str, as_of: str, default_layer: str) -> str:
-    return hashlib.sha1(f"{source_dir}|{as_of}|{default_layer}".encode()).hexdigest()[:16]
+CLOSED = "_closed"
+
+
+def _open_run(spark: SparkSession, source_dir: str, root: str, as_of: str, default_layer: str) -> str:
+    """Folder of the unfinished run over the same input, or of a new one."""
+    files = [store.files(spark, source_path(spark, source_dir, name)) for name in SOURCE_NAMES]
+    key = hashlib.sha1(repr((source_dir, files, as_of, default_layer)).encode()).hexdigest()[:16]
+    number = 0
+    while store.exists(spark, f"{root}/_runs/{key}-{number}/{CLOSED}"):
+        number += 1
+    return f"{root}/_runs/{key}-{number}"
 
 
 def refresh_models(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None,
                    default_layer: str = "public", run_checks: bool = True) -> DataFrame:
     """Build and store all twelve models; returns model, layer, rows_written."""
     as_of_date = spark.range(1).select(as_of_column(as_of).alias("d")).first()["d"].isoformat()
-    runs = f"{root}/_runs/{_run_key(source_dir, as_of_date, default_layer)}"
+    runs = _open_run(spark, source_dir, root, as_of_date, default_layer)
     done = {}
     for marker in store.list_dirs(spark, runs):
         model, _, version = marker.partition("@")
@@ -69,6 +80,7 @@ def refresh_models(spark: SparkSession, source_dir: str, root: str, as_of: dt.da
             "contract_status_current": lambda: spark.read.parquet(counts[-2][2]),
         })
         store.publish_table(report, store.table_path(root, "model_test_report", default_layer))
+    store.mkdir(spark, f"{runs}/{CLOSED}")
     parts = [spark.read.parquet(v).agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(m).alias("model"), F.lit(layer).alias("layer"), "rows_written") for m, layer, v in counts]
     out = parts[0]

@@ -3,8 +3,8 @@
 Each model that can be stated in SQL has a ``.sql`` file beside its code,
 written the straightforward way (self-joins, cross joins, two ledgers) over
 the raw tables registered as views. ``statement(name)`` inlines the
-statements a model reads as CTEs, giving one self-contained query for an
-independent engine such as DuckDB.
+statements a model reads as CTEs, giving one query for an independent engine
+such as DuckDB. Where ``models_read`` names models, their tables must be there too.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ _FOLDERS = (_HERE / "operators", _HERE / "plans", _HERE / "sources")
 
 # Models each statement reads besides the raw tables.
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
-    "payment_log": ("stg_payments", "stg_deals", "stg_contracts"),
-    "fct_billing_cycle": ("stg_contracts", "stg_deals", "payment_log"),
-    "contract_status_current": ("stg_contracts", "stg_deals", "fct_billing_cycle"),
-    "contract_status_historical": ("stg_contracts", "stg_deals", "fct_billing_cycle"),
     "contract_status_as_of": ("fct_billing_cycle",),
     "contract_acq": ("stg_contracts", "stg_deals", "stg_reps"),
     "dim_contracts": ("stg_contracts", "stg_customers", "stg_reps", "stg_regions", "stg_deals"),
@@ -28,8 +24,6 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "settled_payments": ("stg_payments",),
     "payment_validation": ("stg_contracts", "stg_deals"),
     "unallocated_payments": ("stg_contracts", "stg_deals"),
-    "payment_log_settled_only": ("settled_payments", "stg_deals", "stg_contracts"),
-    "payment_cash_deltas": ("stg_payments", "stg_deals", "stg_contracts"),
     "cycle_status_detail": ("fct_billing_cycle",),
     "collections_monthly": ("cash_rows", "stg_contracts", "stg_customers", "stg_regions"),
     "overpayment_credits": ("payment_log", "stg_contracts", "stg_deals"),
@@ -60,6 +54,10 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
 }
 
 
+# Models that statements read as tables: their rules are tested on worked examples instead.
+MODELS = ("payment_log", "fct_billing_cycle", "contract_status_current", "contract_status_historical")
+
+
 @cache
 def _text(name: str) -> str:
     for folder in _FOLDERS:
@@ -75,18 +73,23 @@ def available() -> list[str]:
 
 def _ordered(name: str, seen: list[str]) -> list[str]:
     for dep in DEPENDENCIES.get(name, ()):
-        if dep not in seen:
+        if dep not in seen and dep not in MODELS:
             _ordered(dep, seen)
             seen.append(dep)
     return seen
 
 
+def models_read(reads: tuple[str, ...]) -> set[str]:
+    """Models among ``reads`` and what those read in turn."""
+    return {m for r in reads for m in ([r] if r in MODELS else models_read(DEPENDENCIES.get(r, ())))}
+
+
 def compose(text: str, reads: tuple[str, ...] = ()) -> str:
     """Self-contained SQL for ``text``, a query over the raw tables and the
     named statements in ``reads`` (inlined as CTEs with their own inputs)."""
     deps: list[str] = []
     for dep in reads:
-        if dep not in deps:
+        if dep not in deps and dep not in MODELS:
             _ordered(dep, deps)
             deps.append(dep)
     if not deps:

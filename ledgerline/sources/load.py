@@ -34,7 +34,7 @@ def _defaults(load_time: Column) -> dict[str, dict[str, Column]]:
 
 def typed_source(spark: SparkSession, base: str, table: str, load_time: Column) -> DataFrame:
     """The source with declared types; absent columns take their default."""
-    path = source_path(base, table)
+    path = source_path(spark, base, table)
     declared = SOURCE_SCHEMAS[table]
     file_fields = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     present = set(file_fields)
@@ -78,18 +78,22 @@ def load_sources(spark: SparkSession, base: str, root: str) -> DataFrame:
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(f.name) for f in SOURCE_SCHEMAS[table].fields])).alias("row")))
     store.publish_table(reduce(DataFrame.unionByName, rejected_parts), store.table_path(root, QUARANTINE, "oltp"))
-    return load_counts(spark, root)
+    return load_counts(spark, base, root)
 
 
-def load_counts(spark: SparkSession, root: str) -> DataFrame:
-    """rows_read, rows_loaded and rows_rejected per source, from the stored load."""
+def load_counts(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """rows_read per source, counted in the input, and rows_loaded and
+    rows_rejected, counted in the stored load."""
+    read = reduce(DataFrame.unionByName, [
+        spark.read.parquet(source_path(spark, base, t)).agg(F.count(F.lit(1)).alias("rows_read"))
+        .select(F.lit(t).alias("table_name"), "rows_read") for t in SOURCE_NAMES])
     quarantine = store.read_table(spark, store.table_path(root, QUARANTINE, "oltp"))
     rejected = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     loaded = reduce(DataFrame.unionByName, [
         store.read_table(spark, store.table_path(root, t, "oltp")).agg(F.count(F.lit(1)).alias("rows_loaded"))
         .select(F.lit(t).alias("table_name"), "rows_loaded") for t in SOURCE_NAMES
     ])
-    j = loaded.join(rejected, "table_name", "left")
+    j = read.join(loaded, "table_name").join(rejected, "table_name", "left")
     r = F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long")
-    return j.select("table_name", (F.col("rows_loaded") + r).alias("rows_read"),
+    return j.select("table_name", "rows_read",
                     F.col("rows_loaded").cast("long").alias("rows_loaded"), r.alias("rows_rejected"))

@@ -22,6 +22,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
@@ -39,6 +40,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of every file under ``path`` (or of the file itself)."""
+    fs, p = _fs(spark, path)
+    found, each = [], fs.listFiles(p, True)
+    while each.hasNext():
+        status = each.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -99,3 +110,62 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def mkdir(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+# ---------------------------------------------------------------- tables whose partitions are replaced
+#
+#   <table>/data/<column>=<value>/write=<id>/part-*.parquet
+#   <table>/manifests/<number>-<id>
+#
+# A write adds files beside the old ones; the table is what its newest manifest lists. The manifest appears by one rename,
+# so a reader sees all of a write or nothing, and a writer that stops midway leaves the table as it was. One writer at a time.
+
+WRITE = "write"
+
+
+def _manifests(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _fs(spark, f"{path}/manifests")
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName()[0] != ".") if fs.exists(folder) else []
+
+
+def _partitions(spark: SparkSession, path: str) -> list[str]:
+    """Folders that make up the table, relative to its data folder."""
+    if not (names := _manifests(spark, path)):
+        return []
+    fs, manifest = _fs(spark, f"{path}/manifests/{names[-1]}")
+    stream = fs.open(manifest)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+    finally:
+        stream.close()
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    return bool(_partitions(spark, path))
+
+
+def read_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The table as of its newest commit."""
+    data = f"{path}/data"
+    return spark.read.option("basePath", data).parquet(*(f"{data}/{p}" for p in _partitions(spark, path))).drop(WRITE)
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str, only: set[str] | None = None) -> None:
+    """Replace the partitions that ``df`` has rows for, in one commit. With
+    ``only``, partitions of other values than these leave the table too."""
+    spark, write = df.sparkSession, uuid.uuid4().hex
+    # Rows of a partition come together first, so that not every task adds a file to every partition.
+    df.repartition(*columns).withColumn(WRITE, F.lit(write)).write.mode("append").partitionBy(*columns, WRITE).parquet(f"{path}/data")
+    fs, pattern = _fs(spark, f"{path}/data/{'*/' * len(columns)}{WRITE}={write}")
+    root = fs.makeQualified(_fs(spark, f"{path}/data")[1]).toString()
+    new = [s.getPath().toString()[len(root) + 1:] for s in fs.globStatus(pattern) or []]
+    table = {p.rsplit("/", 1)[0]: p for p in [*_partitions(spark, path), *new]}
+    if only is not None:
+        table = {k: p for k, p in table.items() if k.split("=", 1)[1] in only}
+    name = f"{len(_manifests(spark, path)):012d}-{write}"
+    _, draft = _fs(spark, f"{path}/manifests/.{name}")
+    stream = fs.create(draft, True)
+    stream.write(bytearray("\n".join(sorted(table.values())), "utf-8"))
+    stream.close()
+    if not fs.rename(draft, _fs(spark, f"{path}/manifests/{name}")[1]):
+        raise OSError(f"could not commit {path}/manifests/{name}")

@@ -7,26 +7,26 @@ and push filters down to the files.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources import store
 from ledgerline.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 
 
-def source_path(base: str, name: str) -> str:
+def source_path(spark: SparkSession, base: str, name: str) -> str:
     """Location of a source under ``base``: ``name.parquet`` if present, else ``name``."""
     candidate = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
+    if store.exists(spark, candidate):
         return candidate
     return f"{base.rstrip('/')}/{name}"
 
 
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One raw source table with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(base, name))
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(spark, base, name))
 
 
 @dataclass(frozen=True)

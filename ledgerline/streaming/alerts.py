@@ -19,8 +19,9 @@ def unallocated_alerts(feed: DataFrame, contracts: DataFrame) -> DataFrame:
         "id", "contract_id", "amount", "payment_date", "created_at")
 
 
-def stream_unallocated_alerts(spark: SparkSession, landing_dir: str, out: str, contracts: DataFrame) -> DataFrame:
-    q = (unallocated_alerts(payment_feed(spark, landing_dir), contracts).writeStream.format("parquet")
+def stream_unallocated_alerts(spark: SparkSession, landing_dir: str, out: str, contracts: DataFrame,
+                              files_per_batch: int | None = None) -> DataFrame:
+    q = (unallocated_alerts(payment_feed(spark, landing_dir, files_per_batch), contracts).writeStream.format("parquet")
          .option("path", f"{out}/alerts").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

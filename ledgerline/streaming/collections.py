@@ -22,7 +22,7 @@ from ledgerline.operators.payments import PAYMENT_COLUMNS, is_settled, payment_d
 from ledgerline.plans.incremental import BUCKET, BUCKETS, bucket_of
 from ledgerline.sources import store
 from ledgerline.streaming.feed import payment_feed, run_batches
-from ledgerline.streaming.tables import overwrite_partitions, read_or_empty, replace_keys
+from ledgerline.streaming.tables import read_or_empty, replace_keys
 
 WINNER_SCHEMA = ("id string, contract_id string, deal_id bigint, amount decimal(12,2), payment_date date, "
                  "payment_method string, payment_status string, rep_id string, last_payment_date date, "
@@ -34,7 +34,8 @@ def _cash(df: DataFrame) -> DataFrame:
     return df.filter(F.col("payment_date").isNotNull() & is_settled())
 
 
-def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, buckets: int = BUCKETS) -> DataFrame:
+def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, buckets: int = BUCKETS,
+                             files_per_batch: int | None = None) -> DataFrame:
     winners_path, by_month_path = f"{out}/winners", f"{out}/by_month"
     totals_path, affected_path = f"{out}/totals", f"{out}/affected_months"
     month = F.trunc(F.col("payment_date"), "month")
@@ -52,7 +53,7 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
             F.col("batch_id") == batch_id).select("pay_month")
         # one row per calendar month touched: bounded by the date range, safe to broadcast
         affected = months.unionByName(recorded).distinct().checkpoint()
-        overwrite_partitions(affected.withColumn("batch_id", F.lit(batch_id)), affected_path, "batch_id")
+        store.replace_partitions(affected.withColumn("batch_id", F.lit(batch_id)), affected_path, "batch_id")
         current = (read_or_empty(spark, by_month_path, WINNER_SCHEMA + ", pay_month date")
                    .filter(F.col("id").isNotNull()).join(F.broadcast(affected), "pay_month", "left_semi")
                    .join(touched, "id", "left_anti"))
@@ -60,9 +61,9 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
         placeholders = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields],
                                        "pay_month")
         month_rows = current.unionByName(fresh).unionByName(placeholders).checkpoint()
-        overwrite_partitions(month_rows, by_month_path, "pay_month")
+        store.replace_partitions(month_rows, by_month_path, "pay_month")
         replace_keys(spark, winners_path, "id", touched, new, WINNER_SCHEMA, buckets)
-        day_totals = (spark.read.parquet(by_month_path).filter(F.col("id").isNotNull())
+        day_totals = (store.read_partitions(spark, by_month_path).filter(F.col("id").isNotNull())
                       .join(F.broadcast(affected), "pay_month", "left_semi")
                       .groupBy("payment_date").agg(F.count(F.lit(1)).alias("payments"),
                                                    F.sum("amount").cast("decimal(22,2)").alias("amount")))
@@ -72,7 +73,7 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, bu
             .drop("pay_month")
         store.publish_table(kept.unionByName(day_totals).checkpoint(), totals_path)
 
-    run_batches(payment_feed(spark, landing_dir), f"{out}/_checkpoint", apply)
+    run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
     if not store.committed_versions(spark, totals_path):
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return store.read_table(spark, totals_path)

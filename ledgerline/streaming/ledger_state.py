@@ -26,7 +26,7 @@ from ledgerline.plans.incremental import BUCKET, BUCKETS, bucket_of
 from ledgerline.plans.models import Book
 from ledgerline.sources import store
 from ledgerline.streaming.feed import payment_feed, run_batches
-from ledgerline.streaming.tables import overwrite_partitions, read_keyed, replace_keys
+from ledgerline.streaming.tables import read_keyed, replace_keys
 
 DELTA_SCHEMA = "contract_id string, payment_date date, deal_id bigint, amount decimal(22,2)"
 CREDIT_SCHEMA = ("contract_id string, cycles_credited bigint, highest_level int, total_paid decimal(22,2), "
@@ -36,14 +36,14 @@ CREDIT_SCHEMA = ("contract_id string, cycles_credited bigint, highest_level int,
 def _store_deltas(batch: DataFrame, batch_id: int, out: str, buckets: int) -> DataFrame:
     deltas = (batch.filter(F.col("contract_id").isNotNull() & F.col("payment_date").isNotNull())
               .groupBy("contract_id", "payment_date", "deal_id").agg(F.sum("amount").alias("amount")))
-    overwrite_partitions(deltas.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets))
+    store.replace_partitions(deltas.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets))
                          .withColumn("batch_id", F.lit(batch_id)), f"{out}/deltas", BUCKET, "batch_id")
     return batch.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
 
 
 def _touched_payments(spark: SparkSession, out: str, touched: DataFrame, buckets: int) -> DataFrame:
     hit = touched.select(bucket_of(F.col("contract_id"), buckets).alias(BUCKET)).distinct()  # <= buckets rows
-    return (spark.read.parquet(f"{out}/deltas").join(F.broadcast(hit), BUCKET, "left_semi")
+    return (store.read_partitions(spark, f"{out}/deltas").join(F.broadcast(hit), BUCKET, "left_semi")
             .join(touched, "contract_id", "left_semi").select("contract_id", "payment_date", "deal_id", "amount"))
 
 
@@ -57,7 +57,8 @@ def credit_summary(log: DataFrame) -> DataFrame:
 
 
 def stream_contract_credits(spark: SparkSession, landing_dir: str, out: str, book: Book,
-                            buckets: int = BUCKETS) -> DataFrame:
+                            buckets: int = BUCKETS,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Per subscription contract: cycles credited, highest level, cash to
     date and the last credit day, kept current as payments arrive."""
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +67,7 @@ def stream_contract_credits(spark: SparkSession, landing_dir: str, out: str, boo
         log = ledger.payment_log(payments, book.stg_deals, book.stg_contracts, book.policy)
         replace_keys(spark, f"{out}/credits", "contract_id", touched, credit_summary(log), CREDIT_SCHEMA, buckets)
 
-    run_batches(payment_feed(spark, landing_dir), f"{out}/_checkpoint", apply)
+    run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
     return read_keyed(spark, f"{out}/credits", "contract_id")
 
 
@@ -87,7 +88,8 @@ def _lock_event(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book: Book,
-                          as_of: dt.date | str | None = None, buckets: int = BUCKETS) -> DataFrame:
+                          as_of: dt.date | str | None = None, buckets: int = BUCKETS,
+                          files_per_batch: int | None = None) -> DataFrame:
     """The current scorecard at ``as_of``, upserted per touched contract as
     payments arrive. Lock and unlock events (``out/lock_events``) are
     emitted whenever a contract's service state enters or leaves 'locked'."""
@@ -95,12 +97,11 @@ def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book:
     status_path = f"{out}/status"
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
                        _status(book, book.stg_contracts.limit(0), book.stg_payments.limit(0), as_of).schema.fields)
-    if not store.exists(spark, f"{status_path}/_SUCCESS"):
+    if not store.has_partitions(spark, status_path):
         initial = _status(book, book.stg_contracts, book.stg_payments.limit(0), as_of)
-        overwrite_partitions(initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)),
+        store.replace_partitions(initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)),
                              status_path, BUCKET)
-        store.touch(spark, f"{status_path}/_SUCCESS")
-        overwrite_partitions(_lock_event(initial.limit(0), initial, -1), f"{out}/lock_events", "batch_id")
+        store.replace_partitions(_lock_event(initial.limit(0), initial, -1), f"{out}/lock_events", "batch_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = _store_deltas(batch, batch_id, out, buckets).checkpoint()
@@ -108,12 +109,12 @@ def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book:
         contracts = book.stg_contracts.join(touched, "contract_id", "left_semi")
         fresh = _status(book, contracts, payments, as_of).checkpoint()
         old = read_keyed(spark, status_path, "contract_id").join(touched, "contract_id", "left_semi")
-        overwrite_partitions(_lock_event(old, fresh, batch_id), f"{out}/lock_events", "batch_id")
+        store.replace_partitions(_lock_event(old, fresh, batch_id), f"{out}/lock_events", "batch_id")
         replace_keys(spark, status_path, "contract_id", touched, fresh, schema, buckets)
 
-    run_batches(payment_feed(spark, landing_dir), f"{out}/_checkpoint", apply)
+    run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
     return read_keyed(spark, status_path, "contract_id")
 
 
 def lock_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/lock_events")
+    return store.read_partitions(spark, f"{out}/lock_events")
