@@ -26,7 +26,7 @@ from ledgerline.llm.tables import slices
 from ledgerline.llm.vocabulary import PIECE, SPLIT_PATTERN, read_ranks
 
 # Pieces of text, and runs of ids, that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 # Documents encoded together; new words are merged in one query for all of them.
 TOGETHER = 1024
@@ -146,8 +146,9 @@ class ByteBPE:
         yield word[start:]
 
     def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        parts = {w: [b] if len(b := w.encode("utf-8", "replace")) <= LONG else [*self._cut(b)] for w in words}
-        distinct = {*chain.from_iterable(parts.values())}
+        coded = {w: w.encode("utf-8", "replace") for w in words}
+        parts = {b: [*self._cut(b)] for b in coded.values() if len(b) > LONG}
+        distinct = ({*coded.values()} - parts.keys()).union(*parts.values())
         ids = {p: rank.to_bytes(4, "little") for p in distinct if (rank := self.ranks.get(p)) is not None}
         left = distinct - ids.keys()
         for query, some in ((MERGE, [p for p in left if len(p) <= LONG]), (MERGE_LONG, [p for p in left if len(p) > LONG])):
@@ -158,7 +159,8 @@ class ByteBPE:
                 raw, ends = lists.flatten().to_numpy().tobytes(), np.cumsum([0, *lists.value_lengths().to_pylist()]) * 4
                 for i, start, end in zip(found.column(0).to_pylist(), ends.tolist(), ends[1:].tolist()):
                     ids[some[i]] = raw[start:end]
-        return {w: b"".join(ids[p] for p in ps) for w, ps in parts.items()}
+        ids |= {b: b"".join(map(ids.__getitem__, ps)) for b, ps in parts.items()}
+        return {w: ids[b] for w, b in coded.items()}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text; none for NULL and empty texts."""
@@ -167,8 +169,10 @@ class ByteBPE:
         if len(self.encoded) > REMEMBERED:
             self.encoded = {p: self.encoded[p] for p in present if p in self.encoded}
         new = present - self.encoded.keys()
-        words = {p: [p] if p[p[0] == " ":].isalpha() else self.split(p) for p in new}
-        ids = self._encode_words({*chain.from_iterable(words.values())})
+        words = {p: self.split(p) for p in new if not p[p[0] == " ":].isalpha()}
+        plain = new - words.keys()
+        ids = self._encode_words(plain.union(*words.values()))
+        self.encoded |= {p: ids[p] for p in plain}
         self.encoded |= {p: b"".join(map(ids.__getitem__, ws)) for p, ws in words.items()}
         return [np.frombuffer(b"".join(map(self.encoded.__getitem__, p)), np.int32) for p in pieces]
 
