@@ -31,6 +31,9 @@ REMEMBERED = 400_000
 # Documents encoded together; new words are merged in one query for all of them.
 TOGETHER = 1024
 
+# Ids decoded together, at most.
+RUN = 2
+
 # Words of more bytes are cut where no token of the vocabulary could reach across, and merged by MERGE_LONG.
 LONG = 64
 
@@ -180,7 +183,10 @@ class ByteBPE:
         """The bytes of every list of ids."""
         runs = []
         for ids in documents:
-            cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+            # Runs of a few ids within a word repeat far more often than whole words.
+            place = np.arange(len(ids))
+            offset = place - np.maximum.accumulate(np.where(self.starts_word[ids], place, 0))
+            cuts = (4 * np.flatnonzero(offset % RUN == 0)).tolist()
             raw = ids.astype(np.int32).tobytes()
             runs.append([raw[a:b] for a, b in zip([0, *cuts], [*cuts, len(raw)]) if a < b])
         present = set().union(*runs)
