@@ -65,7 +65,7 @@ def length_table(lengths: DataFrame) -> DataFrame:
     longer documents are cut to the limit. Empty input gives no row."""
     counts = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")).select(
         "length", "documents", (F.col("length") * F.col("documents")).alias("tokens"),
-        F.floor(F.col("length") / BLOCK).alias("block"))
+        F.floor(F.col("length") / BLOCK).alias("block")).checkpoint()  # read twice below, and texts are costly to encode
     later_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     everything = Window.partitionBy(F.lit(0))
