@@ -80,9 +80,9 @@ def _row_level(df: DataFrame, checks: list[Check]) -> DataFrame:
             c = F.col(ch.column)
             bad = scope & c.isNotNull() & ~c.isin(*ch.values)
             aggs.append(F.count_distinct(F.when(bad, c)).alias(f"c{i}"))
-    counts = df.agg(*aggs)
-    parts = [counts.select(*_row(ch, F.col(f"c{i}"))) for i, ch in enumerate(checks)]
-    return reduce(DataFrame.unionByName, parts)
+    # The one aggregated row is unfolded into a row per check; a union of selects would read the table once for each.
+    rows = F.array(*(F.struct(*_row(ch, F.col(f"c{i}"))) for i, ch in enumerate(checks)))
+    return df.agg(*aggs).select(F.inline(rows))
 
 
 def _unique(df: DataFrame, ch: Check) -> DataFrame:

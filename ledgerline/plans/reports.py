@@ -21,6 +21,7 @@ from ledgerline.operators import identity, ledger, listing, sampling
 from ledgerline.operators import payments as pay
 from ledgerline.operators.allocation import contract_status_documented as _documented
 from ledgerline.operators.allocation import cycle_cash_allocation as _allocation
+from ledgerline.operators.billing import billing_schedule, scheduled_contracts
 from ledgerline.operators.joins import left_join_nullable
 from ledgerline.plans.models import Book
 
@@ -270,10 +271,10 @@ def approx_payment_delay_quantiles(book: Book) -> DataFrame:
 
 
 def collection_efficiency(book: Book) -> DataFrame:
-    cycles = book.fct_billing_cycle
+    cycles = billing_schedule(book.stg_contracts, book.stg_deals, book.policy)
     billed = cycles.filter(F.col("due_date").isNotNull()).groupBy(
         month_key(F.col("due_date")).alias("month")).agg(F.sum("expected_amount").alias("billed"))
-    scheduled = cycles.select("contract_id").distinct()
+    scheduled = scheduled_contracts(book.stg_contracts, book.stg_deals).select("contract_id")
     collected = (
         cash_rows(book).join(scheduled, "contract_id", "left_semi")
         .groupBy(month_key(F.col("payment_date")).alias("month")).agg(F.sum("amount").alias("collected"))

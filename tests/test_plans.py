@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerline.operators.quality import Suite, expression_is_true, not_null
 from ledgerline.plans import jobs
 
 # Jobs that only build a plan (no writes, no training) when called.
@@ -35,3 +36,18 @@ def test_plan_has_no_python_udf_or_cross_join(spark, data_dir, name):
     plan = out.getvalue()
     assert "== Physical Plan ==" in plan
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_row_checks_share_one_scan(spark, data_dir):
+    payments = spark.read.parquet(os.path.join(data_dir, "odd", "payments.parquet"))
+    suite = Suite([*not_null("payments", "id", "contract_id", "amount", "payment_date"),
+                   expression_is_true("payments", "amount", "amount > 0")])
+    report = suite.run({"payments": payments})
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        report.explain()
+    assert out.getvalue().count("FileScan") == 1
+    failures = {(r.column_name, r.check_type): r.failures for r in report.collect()}
+    assert len(failures) == 5
+    assert failures["contract_id", "not_null"] == payments.filter("contract_id is null").count()
+    assert failures["amount", "expression"] == payments.filter("amount <= 0").count()
