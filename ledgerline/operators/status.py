@@ -37,7 +37,7 @@ STATUS_COLUMNS = (
 )
 
 
-def _metrics(cycles: DataFrame, keys: list[str], paid: Column, as_of: Column, point_in_time: bool) -> DataFrame:
+def _metrics(cycles: DataFrame, keys: list[str], paid: Column, point_in_time: bool) -> DataFrame:
     late_labels = F.col("payment_timing").isin("grace_period", "late")
     on_time = F.col("payment_timing") == "on-time"
     if point_in_time:
@@ -83,14 +83,24 @@ def _labels(metrics: DataFrame, as_of: Column, policy: Policy) -> DataFrame:
     )
 
 
+def contract_progress(cycles: DataFrame) -> DataFrame:
+    """What the current scorecard counts per scheduled contract. It depends on
+    the credits alone, so it can be stored and labelled at any date later."""
+    paid = F.col("payment_date").isNotNull()
+    return _metrics(cycles, ["contract_id"], paid, point_in_time=False)
+
+
+def label_progress(progress: DataFrame, as_of: dt.date | str | None = None,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The current scorecard at ``as_of`` from ``contract_progress`` rows."""
+    return _labels(progress, as_of_column(as_of), policy).select(*STATUS_COLUMNS)
+
+
 def contract_status_current(cycles: DataFrame, as_of: dt.date | str | None = None,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per scheduled contract: progress, balance, arrears and labels
     at ``as_of`` (today by default). Any dated credit counts as paid."""
-    t = as_of_column(as_of)
-    paid = F.col("payment_date").isNotNull()
-    m = _metrics(cycles, ["contract_id"], paid, t, point_in_time=False)
-    return _labels(m, t, policy).select(*STATUS_COLUMNS)
+    return label_progress(contract_progress(cycles), as_of, policy)
 
 
 def contract_status_as_of(cycles: DataFrame, as_of: dt.date | str | None = None,
@@ -100,7 +110,7 @@ def contract_status_as_of(cycles: DataFrame, as_of: dt.date | str | None = None,
     t = as_of_column(as_of)
     paid = F.col("payment_date").isNotNull() & (F.col("payment_date") <= t)
     started = cycles.filter(F.col("contract_start_date") <= t)
-    m = _metrics(started, ["contract_id"], paid, t, point_in_time=True)
+    m = _metrics(started, ["contract_id"], paid, point_in_time=True)
     cols = [c for c in STATUS_COLUMNS if c not in
             ("customer_id", "sales_rep_id", "contract_start_date", "contract_end_date", "plan", "cost_price")]
     return _labels(m, t, policy).select(t.alias("as_of_date"), *cols)
@@ -135,7 +145,7 @@ def status_history(cycles: DataFrame, last_month_end: Column, policy: Policy = D
     rows = explode_month_ends(cycles, last_month_end)
     t = F.col("snapshot_date")
     paid = F.col("payment_date").isNotNull() & (F.col("payment_date") <= t)
-    m = _metrics(rows, ["contract_id", "snapshot_date"], paid, t, point_in_time=True)
+    m = _metrics(rows, ["contract_id", "snapshot_date"], paid, point_in_time=True)
     return _labels(m, t, policy).select(
         surrogate_key(F.col("contract_id"), F.col("snapshot_date")).alias("historical_status_key"),
         "snapshot_date",

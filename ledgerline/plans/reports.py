@@ -56,17 +56,16 @@ def cash_rows(book: Book) -> DataFrame:
 
 
 def collections_monthly(book: Book) -> DataFrame:
-    """Settled cash per month, customer region and payment method."""
-    cash = cash_rows(book)
-    region = contract_customer_region(book).withColumnRenamed("contract_id", "r_contract")
-    rows = left_join_nullable(cash, region, "contract_id", "r_contract")
-    return rows.groupBy(
-        month_key(F.col("payment_date")).alias("month"),
-        F.col("region_id"),
-        method_label(F.col("payment_method")).alias("method"),
-    ).agg(
-        F.count(F.lit(1)).alias("payments"),
-        _sum_money("amount").alias("amount"),
+    """Settled cash per month, customer region and payment method. Cash is
+    summed per contract first, so a bulk payer, or all cash without a contract,
+    meets the join as one row per month and method."""
+    cash = cash_rows(book).groupBy(
+        "contract_id", month_key(F.col("payment_date")).alias("month"), method_label(F.col("payment_method")).alias("method"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("cash"))
+    customers = book.stg_customers.select("customer_id", "region_id")
+    region = book.stg_contracts.select("contract_id", "customer_id").join(customers, "customer_id").drop("customer_id")
+    return cash.join(region, "contract_id", "left").groupBy("month", "region_id", "method").agg(
+        F.sum("n").alias("payments"), _sum_money("cash").alias("amount"),
         F.count_distinct("contract_id").alias("paying_contracts"),
     )
 
@@ -93,16 +92,18 @@ def top_contracts_by_payments(book: Book, k: int = 100) -> DataFrame:
 
 
 def unallocated_payments(book: Book) -> DataFrame:
-    """Every payment row classified by whether and how the ledger uses it."""
-    p = book.sources.payments
+    """Every payment row classified by whether and how the ledger uses it.
+    Rows that share what decides this are summed before the joins."""
+    p = book.sources.payments.groupBy("contract_id", "deal_id", F.col("payment_date").isNull().alias("undated")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("cash"))
     contracts = book.stg_contracts.select(F.col("contract_id").alias("k_contract"),
                                           F.col("deal_id").alias("contract_deal"))
     deals = book.stg_deals.select(F.col("deal_id").alias("k_deal"))
-    rows = left_join_nullable(p, contracts, "contract_id", "k_contract")
-    rows = left_join_nullable(rows, deals, "deal_id", "k_deal")
+    rows = p.join(contracts, F.col("contract_id") == F.col("k_contract"), "left").join(
+        deals, F.col("deal_id") == F.col("k_deal"), "left")
     reason = (
         F.when(F.col("k_contract").isNull(), "no_contract")
-        .when(F.col("payment_date").isNull(), "undated")
+        .when(F.col("undated"), "undated")
         .when(F.col("k_deal").isNull(), "untagged")
         .when(F.col("contract_deal") == book.policy.outright_deal_id, "outright_contract")
         .when(F.col("contract_deal").isNull() | (F.col("contract_deal") != book.policy.subscription_deal_id),
@@ -110,8 +111,7 @@ def unallocated_payments(book: Book) -> DataFrame:
         .when(F.col("deal_id") != book.policy.subscription_deal_id, "tag_mismatch")
         .otherwise("credited")
     )
-    return rows.groupBy(reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("rows"), _sum_money("amount").alias("amount"))
+    return rows.groupBy(reason.alias("reason")).agg(F.sum("n").alias("rows"), _sum_money("cash").alias("amount"))
 
 
 def payment_validation_rows(book: Book) -> DataFrame:
@@ -295,6 +295,36 @@ def expected_cashflow_schedule(book: Book, as_of: AsOf = None) -> DataFrame:
         _sum_money("expected_amount").alias("amount"))
 
 
+def payment_seasonality(book: Book, as_of: AsOf = None) -> DataFrame:
+    """How much better or worse than usual the subscription customers of each
+    region pay in each calendar month.
+
+    A month's share of cycles paid on time or within grace is divided by its
+    trend, a thirteen-month average centred on it. The index of a calendar month
+    is the mean of these ratios, scaled so that a region's indexes average 1.
+    Only due months over by ``as_of`` and their grace days count (by default the
+    day the latest payment was loaded)."""
+    t = as_of_column(as_of) if as_of else book.sources.payments.agg(F.to_date(F.max("created_at"))).scalar()
+    cycles = book.fct_billing_cycle.filter(
+        (F.col("deal_id") == book.policy.subscription_deal_id)
+        & (F.date_add(F.last_day("due_date"), book.policy.grace_days) <= t))
+    well = F.col("payment_date").isNotNull() & F.col("payment_timing").isin("on-time", "grace_period")
+    shares = cycles.join(contract_customer_region(book), "contract_id", "left").groupBy(
+        "region_id", (F.year("due_date") * 12 + F.month("due_date") - 1).alias("month")).agg(
+        (F.count_if(well) / F.count(F.lit(1))).alias("share"))
+    near = Window.partitionBy("region_id").orderBy("month")  # one row per region and month from here on
+    trend = (F.sum("share").over(near.rangeBetween(-6, 5)) + F.sum("share").over(near.rangeBetween(-5, 6))) / 24
+    ratios = shares.select(
+        "region_id", (F.col("month") % 12 + 1).cast("int").alias("calendar_month"), "share", trend.alias("trend"),
+        F.count(F.lit(1)).over(near.rangeBetween(-6, 6)).alias("around"),
+    ).filter((F.col("around") == 13) & (F.col("trend") > 0))
+    means = ratios.groupBy("region_id", "calendar_month").agg(
+        F.count(F.lit(1)).alias("years"), F.avg(F.col("share") / F.col("trend")).alias("ratio"))
+    level = F.avg("ratio").over(Window.partitionBy("region_id"))
+    return means.select("region_id", "calendar_month", "years",
+                        F.when(level != 0, F.col("ratio") / level).alias("seasonal_index"))
+
+
 # ---------------------------------------------------------------- current status
 
 def arrears_aging(book: Book, as_of: AsOf = None) -> DataFrame:

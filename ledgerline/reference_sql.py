@@ -25,7 +25,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "payment_validation": ("stg_contracts", "stg_deals"),
     "unallocated_payments": ("stg_contracts", "stg_deals"),
     "cycle_status_detail": ("fct_billing_cycle",),
-    "collections_monthly": ("cash_rows", "stg_contracts", "stg_customers", "stg_regions"),
+    "collections_monthly": ("cash_rows", "stg_contracts", "stg_customers"),
     "overpayment_credits": ("payment_log", "stg_contracts", "stg_deals"),
     "cash_vs_credit_reconciliation": ("fct_billing_cycle", "stg_payments", "stg_deals"),
     "rep_incentive_cycles_monthly": ("fct_billing_cycle",),

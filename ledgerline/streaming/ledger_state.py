@@ -26,7 +26,7 @@ from ledgerline.plans.incremental import BUCKET, BUCKETS, bucket_of
 from ledgerline.plans.models import Book
 from ledgerline.sources import store
 from ledgerline.streaming.feed import payment_feed, run_batches
-from ledgerline.streaming.tables import read_keyed, replace_keys
+from ledgerline.streaming.tables import read_keyed, read_or_empty, replace_keys
 
 DELTA_SCHEMA = "contract_id string, payment_date date, deal_id bigint, amount decimal(22,2)"
 CREDIT_SCHEMA = ("contract_id string, cycles_credited bigint, highest_level int, total_paid decimal(22,2), "
@@ -71,50 +71,68 @@ def stream_contract_credits(spark: SparkSession, landing_dir: str, out: str, boo
     return read_keyed(spark, f"{out}/credits", "contract_id")
 
 
-def _status(book: Book, contracts: DataFrame, payments: DataFrame, as_of) -> DataFrame:
+def _progress(book: Book, contracts: DataFrame, payments: DataFrame) -> DataFrame:
     log = ledger.payment_log(payments, book.stg_deals, contracts, book.policy)
-    cycles = billing.fct_billing_cycle(contracts, book.stg_deals, log, book.policy)
-    return status.contract_status_current(cycles, as_of, book.policy)
+    return status.contract_progress(billing.fct_billing_cycle(contracts, book.stg_deals, log, book.policy))
 
 
-def _lock_event(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+EVENT_SCHEMA = ("contract_id string, event string, from_status string, to_status string, next_due_date date, "
+                "as_of date, batch_id bigint")
+
+
+def _lock_events(old: DataFrame, new: DataFrame, as_of: dt.date, batch_id: int) -> DataFrame:
+    """Contracts whose service state enters or leaves 'locked' between two scorecards."""
     j = new.select("contract_id", F.col("system_status").alias("to_status"), "next_due_date").join(
         old.select("contract_id", F.col("system_status").alias("from_status")), "contract_id", "left")
     changed = j.filter(~F.col("from_status").eqNullSafe(F.col("to_status"))
                        & ((F.col("to_status") == "locked") | (F.col("from_status") == "locked")))
     return changed.select(
         "contract_id", F.when(F.col("to_status") == "locked", "lock").otherwise("unlock").alias("event"),
-        "from_status", "to_status", "next_due_date", F.lit(batch_id).cast("long").alias("batch_id"))
+        "from_status", "to_status", "next_due_date", F.lit(as_of).alias("as_of"),
+        F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book: Book,
                           as_of: dt.date | str | None = None, buckets: int = BUCKETS,
                           files_per_batch: int | None = None) -> DataFrame:
-    """The current scorecard at ``as_of``, upserted per touched contract as
-    payments arrive. Lock and unlock events (``out/lock_events``) are
-    emitted whenever a contract's service state enters or leaves 'locked'."""
-    as_of = as_of or spark.range(1).select(as_of_column(None).alias("d")).first()["d"]
-    status_path = f"{out}/status"
+    """The current scorecard at ``as_of`` (today by default), kept up to date as
+    payments arrive.
+
+    What is stored per contract is its progress, which no date enters; labels
+    are worked out on reading, so a start at a later date is right for contracts
+    without new payments too. Lock and unlock events (``lock_events``) come from
+    due dates that passed since the date of the start before, and from payments."""
+    as_of = spark.range(1).select(as_of_column(as_of).alias("d")).first()["d"]
+    stored, events, dates = f"{out}/progress", f"{out}/lock_events", f"{out}/dates"
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
-                       _status(book, book.stg_contracts.limit(0), book.stg_payments.limit(0), as_of).schema.fields)
-    if not store.has_partitions(spark, status_path):
-        initial = _status(book, book.stg_contracts, book.stg_payments.limit(0), as_of)
-        store.replace_partitions(initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)),
-                             status_path, BUCKET)
-        store.replace_partitions(_lock_event(initial.limit(0), initial, -1), f"{out}/lock_events", "batch_id")
+                       _progress(book, book.stg_contracts.limit(0), book.stg_payments.limit(0)).schema.fields)
+    label = lambda progress, day: status.label_progress(progress, day, book.policy)
+    if not store.has_partitions(spark, stored):
+        initial = _progress(book, book.stg_contracts, book.stg_payments.limit(0))
+        store.replace_partitions(initial.withColumn(BUCKET, bucket_of(F.col("contract_id"), buckets)), stored, BUCKET)
+    before = store.read_table(spark, dates).first()["as_of"] if store.committed_versions(spark, dates) else None
+    if before != as_of:
+        now = label(read_keyed(spark, stored, "contract_id"), as_of)
+        then = now.limit(0) if before is None else label(read_keyed(spark, stored, "contract_id"), before)
+        # Named after the date before, so that a start that stops here is made good by the next one, whatever its date.
+        number = -1 - (0 if before is None else before.toordinal())
+        store.replace_partitions(_lock_events(then, now, as_of, number), events, "batch_id")
+        store.publish_table(spark.createDataFrame([(as_of,)], "as_of date"), dates)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = _store_deltas(batch, batch_id, out, buckets).checkpoint()
         payments = _touched_payments(spark, out, touched, buckets)
         contracts = book.stg_contracts.join(touched, "contract_id", "left_semi")
-        fresh = _status(book, contracts, payments, as_of).checkpoint()
-        old = read_keyed(spark, status_path, "contract_id").join(touched, "contract_id", "left_semi")
-        store.replace_partitions(_lock_event(old, fresh, batch_id), f"{out}/lock_events", "batch_id")
-        replace_keys(spark, status_path, "contract_id", touched, fresh, schema, buckets)
+        fresh = _progress(book, contracts, payments).checkpoint()
+        old = read_keyed(spark, stored, "contract_id").join(touched, "contract_id", "left_semi")
+        store.replace_partitions(_lock_events(label(old, as_of), label(fresh, as_of), as_of, batch_id), events, "batch_id")
+        replace_keys(spark, stored, "contract_id", touched, fresh, schema, buckets)
 
     run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
-    return read_keyed(spark, status_path, "contract_id")
+    return label(read_keyed(spark, stored, "contract_id"), as_of)
 
 
 def lock_events(spark: SparkSession, out: str) -> DataFrame:
-    return store.read_partitions(spark, f"{out}/lock_events")
+    """All events so far; ``as_of`` is the date at which the change was seen."""
+    names = [field.split()[0] for field in EVENT_SCHEMA.split(", ")]
+    return read_or_empty(spark, f"{out}/lock_events", EVENT_SCHEMA).select(*names)

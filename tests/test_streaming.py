@@ -52,3 +52,17 @@ def test_stream_credits_and_collections_match_batch(spark):
     assert sorted(daily.collect()) == sorted(reports.daily_collections(full).collect())
     assert daily.filter(F.col("payment_date") == dt.date(2024, 1, 1)).first().payments == 2
     assert payment_dedup(all_rows).count() == 6
+
+
+def test_status_follows_the_date_and_emits_locks_for_due_dates_that_pass(spark, tmp_path):
+    book, landing, out = Book(build(spark, payments=[])), f"{tmp_path}/landing", f"{tmp_path}/status"
+    _land(spark, landing, WAVES[0], 0)
+    start = lambda day: ledger_state.stream_current_status(spark, f"{landing}/wave=*", out, book, day, buckets=2)
+    rows = spark.createDataFrame(WAVES[0], SOURCE_SCHEMAS["payments"])
+    full = Book(type(book.sources)(**{**book.sources.as_dict(), "payments": rows}))
+    for day in ("2024-01-20", "2024-02-05", "2024-08-30"):  # no new payments after the first start
+        assert sorted(map(str, start(day).collect())) == sorted(map(str, full.contract_status_current(day).collect()))
+    events = [(str(r.as_of), r.event) for r in ledger_state.lock_events(spark, out).filter("contract_id = 'K1'").orderBy(
+        "as_of", F.desc("batch_id")).collect()]
+    # Locked from its start until the setup payment arrives; its second cycle falls due on 2024-01-31.
+    assert sorted(events) == [("2024-01-20", "lock"), ("2024-01-20", "unlock"), ("2024-02-05", "lock")]
