@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import payments, quality
-from ledgerline.plans import behaviour, checks, incremental, refresh, reports, risk_model
+from ledgerline.plans import behaviour, checks, field_work, incremental, lifetime_value, refresh, reports, risk_model, views
 from ledgerline.sources import load, store
 from ledgerline.plans.models import Book
 
@@ -163,6 +163,10 @@ def portfolio_at_risk_monthly(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.portfolio_at_risk_monthly(Book.read(spark, source_dir))
 
 
+def payment_seasonality(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.payment_seasonality(Book.read(spark, source_dir), as_of)
+
+
 def lifecycle_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.lifecycle_milestones(Book.read(spark, source_dir))
 
@@ -251,8 +255,20 @@ def contract_status_as_of(spark: SparkSession, source_dir: str, as_of: AsOf = No
     return Book.read(spark, source_dir).contract_status_as_of(as_of)
 
 
+def collections_worklist(spark: SparkSession, source_dir: str, as_of: AsOf = None, previous: AsOf = None) -> DataFrame:
+    return field_work.collections_worklist(Book.read(spark, source_dir), as_of, previous)
+
+
+def territory_reassignment(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return field_work.territory_reassignment(Book.read(spark, source_dir), as_of)
+
+
 # ---------------------------------------------------------------- quality and builds
 
+def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.publish_staging_views(spark, source_dir)
+
+
 def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.source_constraint_audit(Book.read(spark, source_dir))
 
@@ -337,3 +353,7 @@ def repayment_behaviour_segments(spark: SparkSession, source_dir: str, as_of: As
 
 def collections_forecast(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return behaviour.collections_forecast(Book.read(spark, source_dir), as_of)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of: dt.date | str = "2024-06-30") -> DataFrame:
+    return lifetime_value.customer_lifetime_value(Book.read(spark, source_dir), as_of)
