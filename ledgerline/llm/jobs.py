@@ -93,5 +93,6 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key-like string of the documents and whether it is a secret. The
     string itself is shown by its ends and a hash only."""
     found = secret_scan.find_secrets(read_table(spark, source_dir, "documents"))
-    shown = F.concat(F.left("candidate", F.lit(3)), F.lit("..."), F.right("candidate", F.lit(2)))
+    ends = F.concat(F.left("candidate", F.lit(3)), F.lit("..."), F.right("candidate", F.lit(2)))
+    shown = F.when(F.length("candidate") < 16, "...").otherwise(ends)  # the ends of a short password would give it away
     return found.select("doc_id", "number", shown.alias("shown"), F.sha2("candidate", 256).alias("sha256"), "score", "is_secret")

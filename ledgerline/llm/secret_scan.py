@@ -1,11 +1,13 @@
 """Secrets in documents: keys, tokens and passwords that must not be published.
 
-Candidates are long runs of key-like characters with a digit among them. Most
-are harmless (card and order numbers, checksums, identifiers), so a random
-forest sorts them by length, changes of character class, how much of them
-dictionary words cover, the document's path and the neighbouring words. It is
-trained on labelled findings. Where nobody has reviewed any, those whose
-surroundings leave no doubt label themselves.
+Candidates are private key blocks, keys in the form of a known issuer, what an
+authorization header or a URL carries, values of at least four characters given
+to the name of a credential, and long runs of key-like characters with a digit
+among them. Most long runs are harmless (card and order numbers, checksums,
+identifiers), so a random forest sorts them by length, changes of character
+class, how much of them dictionary words cover, the document's path and the
+neighbouring words. It is trained on labelled findings. Where nobody has
+reviewed any, those whose form or surroundings leave no doubt label themselves.
 """
 
 from __future__ import annotations
@@ -19,12 +21,49 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import sample_per_label
 from ledgerline.session import ensure_checkpoint_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-
-# Names that secrets are assigned to, and words that announce harmless runs.
-CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|credential|auth|api.?key|access.?key|private.?key)"
+# A private key with its armour; if the end is missing, as many lines as look like its content.
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+(?:-(?!----)[^-]*+){0,50}+-----END [A-Z0-9 ]{0,30}PRIVATE KEY"
+               r"(?: BLOCK)?-----|(?:(?:\\[nr]|\s){0,4}[A-Za-z0-9+/]{16,}+={0,2}){0,400})")
+
+# Forms that issuers give their keys, and signed web tokens.
+ISSUED = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|xox[a-z]-[\w-]{10,}"
+          r"|sk-[\w-]{20,}|[sr]k_(?:live|test)_\w{16,}|whsec_[\w+/]{16,}|AIza[\w-]{35}|ya29\.[\w-]{20,}|SG\.[\w-]{16,}\.[\w-]{16,}|hf_[A-Za-z0-9]{30,}"
+          r"|npm_[A-Za-z0-9]{30,}|pypi-[\w-]{40,}|shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}|eyJ[\w-]{8,}\.[\w-]{8,}(?:\.[\w-]*)?)")
+
+# The scheme in front of what an authorization header carries, and the user in front of a URL's password.
+SCHEME = r"(?i:\bbearer|\bauthorization[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?:basic|token|apikey))\s{1,3}"
+URL_USER = r"://[^\s:/@]{0,64}:"
+
+# Names whose value is a credential, however short, but not those of its size, kind or place.
+SECRET_NAME = (r"(?i:(?<![a-z])pass|passw(?:or)?ds?|passphrase|passcode|pwd|secrets?|token|credentials?|(?:api|access|private|secret)[_ .-]?key)\d{0,3}"
+               r"(?i:key|id|value|[_-](?!count|len|size|limit|type|name|file|path|url|uri|field|policy|expir|ttl|min|max)\w{1,24})?")
+GIVEN = SECRET_NAME + r"\\?[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}"
+TOLD = SECRET_NAME + r"\s{1,3}(?i:is|was):?\s{1,3}"
+
+# Not values but placeholders, calls, types and the like, and a plain word after a colon, as in "The secret: patience".
+NO_VALUE = (r"(?!\$?\{|\$\(|<[\w -]+>|%[sd(]|(?i:none|null|true|false|undefined|str|string|optional|required)(?!\w)"
+            r"|(?<=(?i:secrets?|token|credentials?):\s{1,3})\p{L}+(?:[\s.,;!?]|$))")
+BARE = r"[^\s\"'`,;&<>()\[\]{}]{4,256}+(?![(\[])"
+
+RUN = r"(?<![+/_-])(?=[A-Za-z+/_-]*[0-9])(?![\w-]{0,64}" + GIVEN + r"\S)[A-Za-z0-9+/_-]{16,}={0,2}"
+
+# Short looks at the neighbouring characters come first, as long looks back at every word take several times as long.
+CANDIDATE = PRIVATE_KEY + r"|(?<![A-Za-z0-9])(?=\S)(?:" + "|".join([
+    r"(?<=[:=>\"']\s{0,3})(?:" + "|".join([
+        r"(?<=\")(?<=" + GIVEN + r"\\?\")" + NO_VALUE + r"[^\"\r\n]{4,256}+(?=\")",
+        r"(?<=')(?<=" + GIVEN + r"\\?')" + NO_VALUE + r"[^'\r\n]{4,256}+(?=')",
+        r"(?<=" + GIVEN + ")" + NO_VALUE + BARE,
+        r"(?<=:)(?<=" + URL_USER + r")[^\s/@]{1,256}+(?=@)"]) + ")",
+    r"(?<=[SRCNYsrcny:]\s{1,3})(?=\S{0,256}?(?:[0-9=]|[a-z][A-Z]))(?:" + "|".join([
+        r"(?<=" + TOLD + r")(?=\S*[0-9])" + BARE,
+        r"(?<=" + SCHEME + r")[A-Za-z0-9._~+/-]{8,}+={0,2}"]) + ")",
+    r"(?=[\w.+/-]{16})(?:" + ISSUED + "|" + RUN + ")"]) + ")"
+
+# Words around secrets, and words that announce harmless runs.
+CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|credential|auth(?!or(?!i))|api.?key|access.?key|private.?key)"
 ASSIGNED = CREDENTIAL_NAME + r"\w*[\"']?\s*[:=]+\s*[\"']?$"
-HARMLESS_NAME = r"(?i)(commit|revision|checksum|digest|sha\d*|md5|isbn|order|invoice|card|account|uuid|id)\W*$"
+ANNOUNCED = CREDENTIAL_NAME + r"\w*(\s+(is|was))?\W*$"
+HARMLESS_NAME = (r"(?i)(?<![a-z0-9])(commit|revision|checksum|digest|sha\d*|md5|isbn|order|invoice|card|account|uuid|id)\W*$")
 EXAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|doc)"
 
 MASK = "[secret]"
@@ -36,7 +75,10 @@ BEFORE, AFTER = 64, 32
 DICTIONARY_COUNT = 3
 
 FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hexadecimal", "covered", "named", "harmless", "assigned",
-            "quoted", "known_before", "example_path", "path_depth"]
+            "quoted", "known_before", "example_path", "path_depth", "hinted"]
+
+# Labels that findings give themselves follow from these, so a forest trained on such labels sees "hinted" instead.
+LABELLING = {"named", "assigned", "quoted"}
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -78,15 +120,26 @@ def describe(found: DataFrame) -> DataFrame:
         holds("before", HARMLESS_NAME).alias("harmless"), holds("before", r"[:=]\s*[\"']?$").alias("assigned"),
         (holds("before", r"[\"']$") * holds("after", r"^[\"']")).alias("quoted"), F.coalesce("known_before", F.lit(0.0)).alias("known_before"),
         holds("path", EXAMPLE_PATH).alias("example_path"),
-        F.coalesce(F.size(F.split("path", "/")), F.lit(0)).cast("double").alias("path_depth"))
+        F.coalesce(F.size(F.split("path", "/")), F.lit(0)).cast("double").alias("path_depth"),
+        F.greatest(holds("before", CREDENTIAL_NAME), holds("before", r"[:=\"']\s*$")).alias("hinted"))
+
+
+def known_form() -> Column:
+    """Whether a candidate is a credential by its own form, or by what carries it."""
+    before = F.coalesce("before", F.lit(""))
+    return F.col("candidate").rlike(f"^(?:-----BEGIN |{ISSUED})") | before.rlike(f"(?:{SCHEME}|{URL_USER})$")
 
 
 def evident_label() -> Column:
-    """1.0 for candidates assigned to the name of a credential, 0.0 for plain
-    numbers and those that a harmless name or no assignment precedes, NULL if unclear."""
+    """1.0 for candidates of a known form and those given to the name of a
+    credential, 0.0 for other plain numbers and those that a harmless name
+    precedes or that nothing hints at, NULL if unclear."""
     before = F.coalesce("before", F.lit(""))
-    return F.when(F.col("candidate").rlike(r"^[0-9]+$") | before.rlike(HARMLESS_NAME), 0.0).when(
-        before.rlike(ASSIGNED), 1.0).when(~before.rlike(r"[:=\"']\s*$"), 0.0)
+    announced = before.rlike(ANNOUNCED)
+    return F.when(known_form() | before.rlike(f"(?:{GIVEN}\\\\?[\"']?|{TOLD})$"), 1.0).when(
+        ~announced & (F.col("candidate").rlike(r"^[0-9]+$") | before.rlike(HARMLESS_NAME)), 0.0).when(
+        before.rlike(ASSIGNED) | (announced & ~F.col("candidate").rlike(r"^[0-9]+$")), 1.0).when(
+        ~before.rlike(CREDENTIAL_NAME) & ~before.rlike(r"[:=\"']\s*$"), 0.0)
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source", labelled: DataFrame | None = None,
@@ -94,7 +147,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
     """The candidates of all documents with ``score`` (0 to 1) and ``is_secret``.
     ``labelled`` has reviewed findings, as ``candidates`` returns them, with a
     ``label`` (1 secret, 0 harmless). About ``findings_per_label`` of each label are
-    trained on, chosen by hash. If one label has none, evident secrets alone count."""
+    trained on, chosen by hash. If one label has none, evident secrets alone count. Credentials of
+    a known form are secrets whatever the forest learned; so are evident ones without ``labelled``."""
     ensure_checkpoint_dir(docs.sparkSession)
     found = describe(candidates(docs, key, text, path)).checkpoint()
     known = found.withColumn("label", evident_label()) if labelled is None else describe(labelled)
@@ -103,9 +157,12 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
     if training.select("label").distinct().count() < 2:
         scored = found.withColumn("score", F.coalesce(evident_label(), F.lit(0.0)))
     else:
-        features = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        used = [f for f in FEATURES if labelled is not None or f not in LABELLING]
+        features = VectorAssembler(inputCols=used, outputCol="features")
         forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=5).fit(features.transform(training))
-        scored = forest.transform(features.transform(found)).withColumn("score", vector_to_array("probability")[1])
+        certain = known_form() if labelled is not None else F.coalesce(evident_label() == 1.0, F.lit(False))
+        scored = forest.transform(features.transform(found)).withColumn(
+            "score", F.when(certain, 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.select("doc_id", "mark", "number", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 

@@ -135,3 +135,24 @@ def test_secrets_are_masked_and_numbers_stay(spark):
             assert secret_scan.MASK not in r.text
         assert r.n_chars == (None if r.text is None else len(r.text))
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_secrets_of_every_form(spark):
+    # Invented credentials and numbers, made up for this test.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    armour = "-----{} RSA PRIVATE KEY-----"
+    lines = "\n".join("MIIE" + key(i) + key(-i)[:20] for i in range(9))
+    secrets = [
+        ("Authorization: Bearer {}", key(1)), ("Authorization: Basic {}", "dXNlcjpwYXNz"), ("We saw {} in the log.", "AKIA" + "Q7" * 8),
+        ('aws_access_key_id = "{}"', "AKIA" + "Z3" * 8), ("secret_id: {}", key(2)), ("The access token {} still works.", key(3)),
+        ("That access token, which somebody printed, reads {} in full.", key(4)), ("password = {}", "hunter2"), ('"db_password": "{}"', "correct horse"),
+        ("PASSWORD={}", "swordfish"), ("My password is {} now.", "hunter22"), ("password: {}", "1234567890123456"), ("postgres://me:{}@host/db", "opensesame"),
+        ("backup_password_number_2={}", key(5)), ("Sent {} along.", f"eyJ{key(6)}.eyJ{key(7)}.{key(8)}"),
+        ("Keep this:\n{}\nsafe.", f"{armour.format('BEGIN')}\n{lines}\n{armour.format('END')}"), ("Cut off:\n{}\n", f"{armour.format('BEGIN')}\n{lines}")]
+    harmless = ["The secret: patience.", "author = 'Jane Miller'", "max_tokens = 4096", "token = next_token()", "password = ${DB_PASSWORD}",
+                f"order_id: {key(10)}", f"Commit {key(11)} is fine.", "Card 4000123412341234 was charged.", "The password is wrong."]
+    rows = [(i, form.format(value)) for i, (form, value) in enumerate(secrets)] + [(100 + i, t) for i, t in enumerate(harmless)]
+    rows += [(200 + i, f"Revision {key(i + 20)} fixed it. Then {key(i + 400)} came.") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a/b"))
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs, secret_scan.find_secrets(docs)).collect()}
+    assert masked == {i: secrets[i][0].format(secret_scan.MASK) if i < 100 else t for i, t in rows}
