@@ -126,10 +126,12 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The labelling of the rows of ``scores`` (words by languages) with the
     highest sum, less ``penalty`` for each change; ties go to the first language."""
     total = int(scores.sum(axis=0).argmax())
-    # If no stretch of words prefers another language by more than the penalty, no change can pay.
-    gain = np.cumsum(scores - scores[:, [total]], axis=0)
+    # If no stretch of words prefers another language by more than the penalty, no change from or to the language with the
+    # highest sum can pay. Labellings without that language have a change too, and gain each word's best other score at most.
+    better = scores - scores[:, [total]]
+    gain = np.cumsum(better, axis=0)
     lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    if (gain - lowest).max() <= penalty:
+    if (gain - lowest).max() <= penalty and np.delete(better, total, axis=1).max(axis=1, initial=-np.inf).sum() <= penalty:
         return np.full(len(scores), total)
     states = range(scores.shape[1])
     value, steps = [0.0] * len(states), []

@@ -1,10 +1,12 @@
 """Operations on texts against brute force, exact round trips and held-out accuracy."""
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -110,6 +112,20 @@ def test_languages(spark, data_dir, odd_docs):
     assert {r.lang_pred for r in language.label_languages(odd_docs, unlearned, ["doc_id"]).collect()} == {"und"}
 
 
+def test_best_labels_equal_brute_force():
+    def value(scores, labels):
+        return sum(row[j] for row, j in zip(scores, labels)) - 20 * sum(a != b for a, b in zip(labels, labels[1:]))
+
+    rng = np.random.default_rng(3)
+    tables = [-rng.integers(0, 17, (6, languages)) * 1.0 for languages in (1, 2, 3) for _ in range(100)]
+    for scores in tables:
+        best = max(value(scores, x) for x in itertools.product(range(scores.shape[1]), repeat=len(scores)))
+        assert value(scores, language.best_labels(scores, 20.0)) == best
+    # Two passages whose languages gain less than a change each, but more together.
+    two = np.array([[0, -3, -8]] * 6 + [[-8, -3, 0]] * 6, float)
+    assert language.best_labels(two, 20.0).tolist() == [0] * 6 + [2] * 6
+
+
 def test_quality(spark, data_dir, odd_docs):
     base = os.path.join(data_dir, "sf0.01")
     labels = spark.read.parquet(os.path.join(base, "labels.parquet"))
