@@ -77,10 +77,11 @@ def fill_levels(reps: DataFrame, waiting: DataFrame) -> DataFrame:
 
 
 def territory_reassignment(book: Book, as_of: AsOf = None) -> DataFrame:
-    """Every open contract at ``as_of`` (today by default) whose rep has left or
+    """Every open contract at ``as_of`` (by default the day the latest payment was loaded) whose rep has left or
     is unknown, with an employed rep of the customer's region to take it over. A
     region's least loaded reps take contracts until their numbers are level;
     without an employed rep or a region there is no new one."""
+    as_of = as_of or book.sources.payments.agg(F.max("created_at").cast("date")).first()[0]
     t = as_of_column(as_of)
     employed = book.sources.reps.filter(F.col("date_left").isNull() | (F.col("date_left") > t)).select(
         F.col("id").alias("rep_id"), F.col("region_id").alias("rep_region"))

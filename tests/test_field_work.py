@@ -54,6 +54,11 @@ def test_reassignment_levels_every_region(spark, data_dir):
         assert all(loads[r.new_rep_id] <= loads[rep] + 1 for rep in same)
 
 
+def test_reassignment_is_as_of_the_latest_load_by_default(spark, data_dir):
+    book = Book.read(spark, os.path.join(data_dir, "sf0.01"))
+    assert field_work.territory_reassignment(book).count() > 0
+
+
 def test_seasonality_matches_brute_force(spark, data_dir):
     book, day = Book.read(spark, os.path.join(data_dir, "sf0.01")), dt.date(2024, 9, 4)
     where = {r.contract_id: r.region_id for r in book.dim_contracts.select("contract_id", "region_id").collect()}
