@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, context_limits, embedding_dedup, language, mixing, quality, ring, secret_scan, simhash, vector_search
+from ledgerline.llm import (byte_bpe, context_limits, embedding_dedup, language, mixing, periodic_runs, quality, ring, secret_scan,
+                            simhash, url_rules, vector_search)
 from ledgerline.llm.tables import read_table, third_held_out
 from ledgerline.llm.vocabulary import default_folder
 
@@ -16,6 +17,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
 SHINGLE, MAX_BITS = 4, 4
 WEIGHTS = [1.0, 2.0, 3.0]
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def ranks_path() -> str:
@@ -96,3 +98,24 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     ends = F.concat(F.left("candidate", F.lit(3)), F.lit("..."), F.right("candidate", F.lit(2)))
     shown = F.when(F.length("candidate") < 16, "...").otherwise(ends)  # the ends of a short password would give it away
     return found.select("doc_id", "number", shown.alias("shown"), F.sha2("candidate", 256).alias("sha256"), "score", "is_secret")
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page may stay, by the rule that fits its url best."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repetition_table(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs: their number, the one that repeats most
+    often (of equals the first, then the shorter period), and digests of all runs
+    and of the text without the repetitions."""
+    found = periodic_runs.collapse_runs(docs, ["doc_id"])
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -2,24 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Texts are worked on in slices of this many rows, so that a task holds few of them as Python objects.
+# Texts are worked on in slices of this many rows and, unless a single one is longer, bytes. So a task holds few of them as
+# Python objects, however long they are.
 SLICE_ROWS = 256
+SLICE_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches that hold few rows and few bytes in their first column."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        column, start = batch.column(0), 0
+        width = 1 if pa.types.is_string(column.type) or pa.types.is_binary(column.type) else 4  # texts, or lists of ids
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] if len(column) else []
+        while start < batch.num_rows:
+            full = int(np.searchsorted(ends, ends[start] + size // width, side="right")) - 1
+            stop = min(max(full, start + 1), start + rows, batch.num_rows)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def map_texts(docs: DataFrame, text: str, columns: list[str], work: Callable[[pa.Array], list[pa.Array]], **added: str) -> DataFrame:
+    """The named columns of every document beside those that ``work`` gives for
+    a slice of texts (as bytes); ``added`` holds their names and types. A named
+    column gives way to an added one of the same name."""
+    columns = [c for c in columns if c not in added]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *work(batch.column(0))], names=[*columns, *added])
+
+    rows = docs.select(F.col(text).cast("string").cast("binary").alias("_text"), *(F.col(f"`{c}`") for c in columns))
+    types = {c: rows.schema[c].dataType.simpleString() for c in columns} | added
+    return rows.mapInArrow(each, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
 
 
 def third_held_out(key: str) -> Column:
