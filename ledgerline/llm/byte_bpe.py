@@ -22,13 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import slices
+from ledgerline.llm.tables import map_texts, slices
 from ledgerline.llm.vocabulary import PIECE, SPLIT_PATTERN, read_ranks
 
-# Pieces of text, and runs of ids, that a worker remembers.
-REMEMBERED = 400_000
+# Pieces of text, and runs of ids, that a worker remembers unless told otherwise, at some 250 bytes each. More of them save
+# time where texts hold many rare words.
+REMEMBERED = 100_000
 
-# Documents encoded together; new words are merged in one query for all of them.
+# Documents encoded together, unless they are long; new words are merged in one query for all of them.
 TOGETHER = 1024
 
 # Ids decoded together, at most.
@@ -121,6 +122,7 @@ class ByteBPE:
         starts_word[[rank for t, rank in ranks.items() if t[:1].isspace()]] = True
         self.starts_word = starts_word
         self.names = np.array([str(i) for i in range(len(starts_word))], object)
+        self.remembered = REMEMBERED
         self.encoded: dict[str, bytes] = {}
         self.decoded: dict[bytes, bytes] = {}
 
@@ -169,14 +171,13 @@ class ByteBPE:
         """The ids of every text; none for NULL and empty texts."""
         pieces = [PIECE.findall(t or "") for t in texts]
         present = set().union(*pieces)
-        if len(self.encoded) > REMEMBERED:
+        if len(self.encoded) > self.remembered:
             self.encoded = {p: self.encoded[p] for p in present if p in self.encoded}
         new = present - self.encoded.keys()
-        words = {p: self.split(p) for p in new if not p[p[0] == " ":].isalpha()}
-        plain = new - words.keys()
-        ids = self._encode_words(plain.union(*words.values()))
-        self.encoded |= {p: ids[p] for p in plain}
-        self.encoded |= {p: b"".join(map(ids.__getitem__, ws)) for p, ws in words.items()}
+        mixed = {p: self.split(p) for p in new if not p[p[0] == " ":].isalpha()}
+        # Words beside punctuation are mostly known without it.
+        self.encoded |= self._encode_words((new - mixed.keys()).union(*mixed.values()) - self.encoded.keys())
+        self.encoded |= {p: b"".join(map(self.encoded.__getitem__, words)) for p, words in mixed.items()}
         return [np.frombuffer(b"".join(map(self.encoded.__getitem__, p)), np.int32) for p in pieces]
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:
@@ -190,7 +191,7 @@ class ByteBPE:
             raw = ids.astype(np.int32).tobytes()
             runs.append([raw[a:b] for a, b in zip([0, *cuts], [*cuts, len(raw)]) if a < b])
         present = set().union(*runs)
-        if len(self.decoded) > REMEMBERED:
+        if len(self.decoded) > self.remembered:
             self.decoded = {r: self.decoded[r] for r in present if r in self.decoded}
         if new := [*(present - self.decoded.keys())]:
             found = self._ask(DECODE, "runs", "ids", np.frombuffer(b"".join(new), np.int32), [len(r) // 4 for r in new])
@@ -204,36 +205,40 @@ def codec(ranks_path: str, ranks: frozenset | None = None) -> ByteBPE:
     return ByteBPE(dict(ranks) if ranks is not None else read_ranks(ranks_path))
 
 
-def _shared_codec(docs: DataFrame, ranks_path: str):
+def _shared_codec(docs: DataFrame, ranks_path: str, remembered: int = REMEMBERED):
     """A function that gives a task its worker's codec. The file is read here once; workers need not reach it."""
     ranks = docs.sparkSession.sparkContext.broadcast(frozenset(read_ranks(ranks_path).items()))
-    return lambda: codec(ranks_path, ranks.value)
+
+    def worker() -> ByteBPE:
+        bpe = codec(ranks_path, ranks.value)
+        bpe.remembered = remembered
+        return bpe
+
+    return worker
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, columns: list[str], text: str = "text", check: bool = False) -> DataFrame:
-    """The named columns of every document and ``ids``, its text's tokens. With
-    ``check`` also ``exact``: whether they decode to the text's very bytes."""
+    """The named columns of every document and ``ids``, its text's tokens (none
+    for NULL and empty texts). With ``check`` also ``exact``: whether they decode
+    to the text's very bytes."""
     worker = _shared_codec(docs, ranks_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, TOGETHER):
-            texts = batch.column(0).to_pylist()
-            ids = worker().encode(texts)
-            added = {"ids": pa.array(ids, pa.list_(pa.int32()))}
-            if check:
-                added["exact"] = pa.array([b == (t or "").encode("utf-8", "replace") for b, t in zip(worker().decode(ids), texts)])
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *added.values()], names=[*columns, *added])
+    def encode(column: pa.Array) -> list[pa.Array]:
+        texts = [(t or b"").decode("utf-8", "replace") for t in column.to_pylist()]
+        if not check:
+            return [pa.array(worker().encode(texts), pa.list_(pa.int32()))]
+        ids = worker().encode(texts)
+        exact = [decoded == t.encode() for t, decoded in zip(texts, worker().decode(ids))]
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
 
-    rows = docs.select(F.col(text).cast("string").alias("_text"), *columns)
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns), "ids array<int>",
-                        *["exact boolean"] * check])
-    return rows.mapInArrow(encode, schema)
+    return map_texts(docs, text, columns, encode, TOGETHER, ids="array<int>", **{"exact": "boolean"} if check else {})
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, columns: list[str], ids: str = "ids") -> DataFrame:
     """The named columns and ``text`` from the ids; bytes that are no UTF-8
     (ids cut within a character) become replacement characters."""
     worker = _shared_codec(encoded, ranks_path)
+    columns = [c for c in columns if c != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, TOGETHER):
@@ -246,24 +251,18 @@ def decode_documents(encoded: DataFrame, ranks_path: str, columns: list[str], id
     return rows.mapInArrow(decode, schema)
 
 
-def token_digests(docs: DataFrame, ranks_path: str, columns: list[str], text: str = "text") -> DataFrame:
+def token_digests(docs: DataFrame, ranks_path: str, columns: list[str], text: str = "text", remembered: int = 10 * REMEMBERED) -> DataFrame:
     """The named columns of every document with ``n_tokens``, ``ids_sha256``
     (of the decimal ids, joined by commas) and ``decoded_sha256`` (of the bytes
-    that the ids decode to), to compare encodings without storing them."""
-    worker = _shared_codec(docs, ranks_path)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in slices(batches, TOGETHER):
-            bpe = worker()
-            ids = bpe.encode(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([
-                *batch.columns[1:], pa.array(map(len, ids), pa.int64()),
-                pa.array([sha(",".join(bpe.names[x].tolist()).encode()) for x in ids], pa.string()),
-                pa.array(map(sha, bpe.decode(ids)), pa.string()),
-            ], names=[*columns, "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    rows = docs.select(F.col(text).cast("string").alias("_text"), *columns)
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns),
-                        "n_tokens long, ids_sha256 string, decoded_sha256 string"])
-    return rows.mapInArrow(digest, schema)
+    that the ids decode to), to compare encodings without storing them. NULL
+    counts as an empty text. Each worker remembers so many pieces of text."""
+    worker = _shared_codec(docs, ranks_path, remembered)
+
+    def digest(column: pa.Array) -> list[pa.Array]:
+        texts = [(t or b"").decode("utf-8", "replace") for t in column.to_pylist()]
+        sha, bpe = lambda data: hashlib.sha256(data).hexdigest(), worker()
+        ids = bpe.encode(texts)
+        return [pa.array(map(len, ids), pa.int64()), pa.array([sha(",".join(bpe.names[x].tolist()).encode()) for x in ids], pa.string()),
+                pa.array(map(sha, bpe.decode(ids)), pa.string())]
+
+    return map_texts(docs, text, columns, digest, TOGETHER, n_tokens="long", ids_sha256="string", decoded_sha256="string")

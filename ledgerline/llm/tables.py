@@ -20,26 +20,29 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches that hold few rows and few bytes in their first column."""
+    """Parts of the batches that hold few rows and, where it has texts or lists, few bytes in their first column."""
     for batch in batches:
         column, start = batch.column(0), 0
-        width = 1 if pa.types.is_string(column.type) or pa.types.is_binary(column.type) else 4  # texts, or lists of ids
-        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] if len(column) else []
+        width = 1 if pa.types.is_string(column.type) or pa.types.is_binary(column.type) else 4
+        sized = len(column) and (width == 1 or pa.types.is_list(column.type))
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] if sized else None
         while start < batch.num_rows:
-            full = int(np.searchsorted(ends, ends[start] + size // width, side="right")) - 1
-            stop = min(max(full, start + 1), start + rows, batch.num_rows)
+            stop = min(start + rows, batch.num_rows)
+            if sized:
+                stop = min(stop, max(start + 1, int(np.searchsorted(ends, ends[start] + size // width, side="right")) - 1))
             yield batch.slice(start, stop - start)
             start = stop
 
 
-def map_texts(docs: DataFrame, text: str, columns: list[str], work: Callable[[pa.Array], list[pa.Array]], **added: str) -> DataFrame:
+def map_texts(docs: DataFrame, text: str, columns: list[str], work: Callable[[pa.Array], list[pa.Array]],
+              together: int = SLICE_ROWS, **added: str) -> DataFrame:
     """The named columns of every document beside those that ``work`` gives for
-    a slice of texts (as bytes); ``added`` holds their names and types. A named
-    column gives way to an added one of the same name."""
+    a slice of texts (as bytes, at most ``together``); ``added`` holds their names
+    and types. A named column gives way to an added one of the same name."""
     columns = [c for c in columns if c not in added]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, together):
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *work(batch.column(0))], names=[*columns, *added])
 
     rows = docs.select(F.col(text).cast("string").cast("binary").alias("_text"), *(F.col(f"`{c}`") for c in columns))
