@@ -78,7 +78,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url
     rules = rules.select(F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
     rules = rules.groupBy(backwards(F.col("host")).alias("domain"), "host", "path").agg(F.max("verdict").alias("verdict"))
     domains = rules.select(F.col("domain").alias("prefix"), F.col("domain").alias("value")).distinct()
-    places = pages.select("host", "path").distinct().withColumn("key", backwards(F.col("host")))
+    # With the path behind, the pages of one large host spread over several ranges.
+    places = pages.select("host", "path").distinct().withColumn("key", F.concat(backwards(F.col("host")), F.lit("/"), "path"))
     above = enclosing(places, domains).select("host", "path", F.explode("stack").alias("domain"))
     # Neither hosts nor domains hold a slash, so the first one parts domain and path.
     below = lambda name: F.concat("domain", F.lit("/"), "path").alias(name)
