@@ -1,10 +1,9 @@
 """Contract dimension and acquisition fact.
 
-Plans and regions arrive as size-checked broadcast candidates (see
-``Book``). Customers and reps grow with the book, so their joins are left to
-the planner (AQE turns them into
-broadcasts when the runtime size allows, and splits a skewed rep partition --
-the direct-sales desk sells a large share of all contracts -- when not).
+Plans and regions are lookup tables of a few rows. Customers and reps grow with
+the book, so their joins are left to the planner: AQE turns them into broadcasts
+when the runtime size allows, and splits a skewed rep partition when not (the
+direct-sales desk sells a large share of all contracts).
 """
 
 from __future__ import annotations

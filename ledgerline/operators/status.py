@@ -8,18 +8,17 @@ the same label rules. They differ in what counts as paid:
 * the **point-in-time** views (``as_of`` and the monthly history) count a
   cycle only if it was paid by the date, and report the running total.
 
-History is built without a cross join: each billing row is exploded over the
-month ends from its contract's start month to the newest start month (a
-scalar subquery), then grouped per contract and month. The billing fact is
-already partitioned by contract, so the grouping needs no extra shuffle of
-the exploded rows.
+History is built without a cross join: a contract's standing changes only with
+its credits, so each credit carries the running counts and is repeated for the
+month ends until the next one. No more rows are made than the result has, and as
+the billing fact is already partitioned by contract, none of them is shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import add_cycles, as_of_column, month_key
@@ -121,35 +120,63 @@ def month_end_bound(contracts: DataFrame) -> Column:
     return F.last_day(contracts.agg(F.max("start_date")).scalar())
 
 
-def explode_month_ends(cycles: DataFrame, last_month_end: Column) -> DataFrame:
-    """Each billing row once per month end from its contract's start month
-    through ``last_month_end``, as ``snapshot_date``."""
-    months = F.sequence(
-        F.trunc("contract_start_date", "month"), F.trunc(last_month_end, "month"), F.expr("INTERVAL 1 MONTH")
-    )
-    return (
-        cycles.filter(F.col("contract_start_date").isNotNull()
-                      & (F.trunc("contract_start_date", "month") <= F.trunc(last_month_end, "month")))
-        .select("*", F.explode(months).alias("snapshot_month"))
-        .withColumn("snapshot_date", F.last_day("snapshot_month"))
-        .drop("snapshot_month")
-    )
-
-
 HISTORY_COLUMNS = ("historical_status_key", "snapshot_date", "snapshot_month_key") + STATUS_COLUMNS
 
 
-def status_history(cycles: DataFrame, last_month_end: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def status_history(cycles: DataFrame, last_month_end: Column, policy: Policy = DEFAULT_POLICY,
+                   after: dt.date | None = None) -> DataFrame:
     """The scorecard at every month end from each contract's start through
-    ``last_month_end``; finished contracts stay in every later month."""
-    rows = explode_month_ends(cycles, last_month_end)
+    ``last_month_end``; finished contracts stay in every later month. With
+    ``after``, only month ends later than this one."""
+    by_credit = Window.partitionBy("contract_id").orderBy(F.col("payment_date").asc_nulls_last(), "cycle_number")
+    so_far = by_credit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = by_credit.rowsBetween(1, Window.unboundedFollowing)
+    whole = by_credit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.trunc(last_month_end, "month")
+    first = F.trunc("contract_start_date", "month")
+    if after is not None:
+        first = F.greatest(first, F.trunc(F.lit(after), "month") + F.expr("INTERVAL 1 MONTH"))
+    credited = F.col("payment_date").isNotNull()
+    steps = cycles.filter(F.col("contract_start_date").isNotNull()).select(
+        "contract_id", *_ATTRIBUTES, "cost_price", "due_date",
+        F.row_number().over(by_credit).alias("place"),
+        F.trunc("payment_date", "month").alias("credit_month"),
+        F.trunc(F.lead("payment_date").over(by_credit), "month").alias("next_credit_month"),
+        F.count(F.lit(1)).over(whole).alias("total_billing_cycles"),
+        F.max("total_paid").over(so_far).alias("total_amount_paid"),
+        F.count_if(credited & (F.col("payment_timing") == "on-time")).over(so_far).alias("ontime_payments"),
+        F.count_if(credited & F.col("payment_timing").isin("grace_period", "late")).over(so_far).alias("late_payments"),
+        F.min("due_date").over(so_far).alias("last_due_date"),
+        F.max("payment_date").over(so_far).alias("last_payment_date"),
+        F.min("due_date").over(later).alias("next_due_date"),
+    )
+
+    def months(start: Column, following: Column) -> Column:
+        """Months from ``start`` until the next credit, or to the end."""
+        start, end = F.greatest(start, first), F.coalesce(F.least(F.add_months(following, -1), last), last)
+        return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+
+    # A credit's standing holds until the next one; the first row also stands for the months before any credit.
+    unpaid = F.when(F.col("place") == 1, months(first, F.col("credit_month")))
+    paid = F.when(F.col("credit_month").isNotNull(), months(F.col("credit_month"), F.col("next_credit_month")))
+    either = F.concat(*(F.coalesce(span, F.array().cast("array<date>")) for span in (unpaid, paid)))
+    rows = steps.select("*", F.explode(either).alias("month")).select(
+        "*", F.last_day("month").alias("snapshot_date"), F.coalesce(F.col("month") >= F.col("credit_month"), F.lit(False)).alias("has_credit"))
+    held = lambda column, otherwise=None: F.when(F.col("has_credit"), F.col(column)).otherwise(F.lit(otherwise))
+    counted = rows.select(
+        "contract_id", "snapshot_date", *_ATTRIBUTES, "cost_price", "total_billing_cycles",
+        held("place", 0).cast("long").alias("cycles_paid"),
+        (F.col("total_billing_cycles") - held("place", 0)).alias("cycles_unpaid"),
+        held("total_amount_paid").cast("decimal(22,2)").alias("total_amount_paid"),
+        held("ontime_payments", 0).alias("ontime_payments"), held("late_payments", 0).alias("late_payments"),
+        held("last_due_date").alias("last_due_date"), held("last_payment_date").alias("last_payment_date"),
+        F.when(F.col("has_credit"), F.col("next_due_date")).otherwise(F.least("due_date", "next_due_date")).alias("next_due_date"),
+    )
     t = F.col("snapshot_date")
-    paid = F.col("payment_date").isNotNull() & (F.col("payment_date") <= t)
-    m = _metrics(rows, ["contract_id", "snapshot_date"], paid, point_in_time=True)
-    return _labels(m, t, policy).select(
-        surrogate_key(F.col("contract_id"), F.col("snapshot_date")).alias("historical_status_key"),
+    return _labels(counted, t, policy).select(
+        surrogate_key(F.col("contract_id"), t).alias("historical_status_key"),
         "snapshot_date",
-        month_key(F.col("snapshot_date")).alias("snapshot_month_key"),
+        month_key(t).alias("snapshot_month_key"),
         *STATUS_COLUMNS,
     )
 

@@ -44,3 +44,14 @@ def test_risk_model_holdout_quality(spark, data_dir):
     metrics = store.read_table(spark, store.table_path(store.warehouse_root(spark, base),
                                                        "default_risk_metrics", "models")).first()
     assert metrics.holdout_roc_auc >= 0.80
+
+
+def test_history_equals_the_scorecard_at_each_month_end(spark, data_dir):
+    book = Book.read(spark, os.path.join(data_dir, "odd"))
+    history = book.contract_status_historical.checkpoint()
+    for day in ("2023-02-28", "2024-06-30"):
+        then = book.contract_status_as_of(day)
+        columns = [c for c in then.columns if c != "as_of_date"]
+        month = history.filter(history.snapshot_date == day)
+        assert month.count() > 0
+        assert sorted(map(str, month.select(*columns).collect())) == sorted(map(str, then.select(*columns).collect()))
