@@ -101,12 +101,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{versions[-1]}")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model by name for SQL without storing it."""
-    df.createOrReplaceTempView(name.strip())
-    return df
-
-
 def mkdir(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -128,11 +122,16 @@ def _manifests(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName()[0] != ".") if fs.exists(folder) else []
 
 
-def _partitions(spark: SparkSession, path: str) -> list[str]:
-    """Folders that make up the table, relative to its data folder."""
-    if not (names := _manifests(spark, path)):
+def newest(spark: SparkSession, path: str) -> str | None:
+    """Name of the newest commit, None before the first."""
+    return next(reversed(_manifests(spark, path)), None)
+
+
+def committed(spark: SparkSession, path: str, version: str | None = None) -> list[str]:
+    """What the table consists of, as of its newest commit or the one named."""
+    if not (version := version or newest(spark, path)):
         return []
-    fs, manifest = _fs(spark, f"{path}/manifests/{names[-1]}")
+    fs, manifest = _fs(spark, f"{path}/manifests/{version}")
     stream = fs.open(manifest)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
@@ -140,32 +139,42 @@ def _partitions(spark: SparkSession, path: str) -> list[str]:
         stream.close()
 
 
+def commit(spark: SparkSession, path: str, entries: list[str]) -> None:
+    """Let the table consist of ``entries`` from now on."""
+    name = f"{len(_manifests(spark, path)):012d}-{uuid.uuid4().hex}"
+    fs, draft = _fs(spark, f"{path}/manifests/.{name}")
+    stream = fs.create(draft, True)
+    stream.write(bytearray("\n".join(sorted(entries)), "utf-8"))
+    stream.close()
+    if not fs.rename(draft, _fs(spark, f"{path}/manifests/{name}")[1]):
+        raise OSError(f"could not commit {path}/manifests/{name}")
+
+
 def has_partitions(spark: SparkSession, path: str) -> bool:
-    return bool(_partitions(spark, path))
+    return newest(spark, path) is not None
 
 
 def read_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """The table as of its newest commit."""
+    """The table as of its newest commit; no rows if that left no partition."""
+    if not (partitions := committed(spark, path)):
+        return spark.read.parquet(f"{path}/columns")
     data = f"{path}/data"
-    return spark.read.option("basePath", data).parquet(*(f"{data}/{p}" for p in _partitions(spark, path))).drop(WRITE)
+    return spark.read.option("basePath", data).parquet(*(f"{data}/{p}" for p in partitions)).drop(WRITE)
 
 
 def replace_partitions(df: DataFrame, path: str, *columns: str, only: set[str] | None = None) -> None:
     """Replace the partitions that ``df`` has rows for, in one commit. With
     ``only``, partitions of other values than these leave the table too."""
     spark, write = df.sparkSession, uuid.uuid4().hex
-    # Rows of a partition come together first, so that not every task adds a file to every partition.
-    df.repartition(*columns).withColumn(WRITE, F.lit(write)).write.mode("append").partitionBy(*columns, WRITE).parquet(f"{path}/data")
+    if not exists(spark, f"{path}/columns/{SUCCESS}"):
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/columns")
+    # Rows of a partition come together first, so that not every task adds a file to every partition. Spark deals a large
+    # partition to several tasks.
+    df.hint("rebalance", *columns).withColumn(WRITE, F.lit(write)).write.mode("append").partitionBy(*columns, WRITE).parquet(f"{path}/data")
     fs, pattern = _fs(spark, f"{path}/data/{'*/' * len(columns)}{WRITE}={write}")
     root = fs.makeQualified(_fs(spark, f"{path}/data")[1]).toString()
     new = [s.getPath().toString()[len(root) + 1:] for s in fs.globStatus(pattern) or []]
-    table = {p.rsplit("/", 1)[0]: p for p in [*_partitions(spark, path), *new]}
+    table = {p.rsplit("/", 1)[0]: p for p in [*committed(spark, path), *new]}
     if only is not None:
         table = {k: p for k, p in table.items() if k.split("=", 1)[1] in only}
-    name = f"{len(_manifests(spark, path)):012d}-{write}"
-    _, draft = _fs(spark, f"{path}/manifests/.{name}")
-    stream = fs.create(draft, True)
-    stream.write(bytearray("\n".join(sorted(table.values())), "utf-8"))
-    stream.close()
-    if not fs.rename(draft, _fs(spark, f"{path}/manifests/{name}")[1]):
-        raise OSError(f"could not commit {path}/manifests/{name}")
+    commit(spark, path, [*table.values()])

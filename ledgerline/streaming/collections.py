@@ -1,16 +1,13 @@
 """Running daily totals of settled cash, correct under late and re-sent rows.
 
 A re-sent payment id replaces its earlier version, so a day's total can go
-down as well as up. Three tables are kept:
+down as well as up. Two tables are kept:
 
-* ``winners``: the deduplicated payment per id, bucketed by id;
-* ``by_month``: the winning settled rows, partitioned by payment month;
-* ``totals``: payments and amount per day, published as a new version.
+* ``winners``: the deduplicated payment per id;
+* ``changes``: what each batch adds to a day's payments and amount, or takes away.
 
-Per micro-batch the touched ids' old and new winners give the affected
-months (recorded per batch id first, so a replay still knows them); those
-month partitions are rebuilt, then the winners, then the totals of the days
-in those months. Each step is idempotent for a replayed batch.
+A batch is compared with the winners as they were when it first began, so that a
+replay finds the same changes again, however far the first attempt got.
 """
 
 from __future__ import annotations
@@ -19,61 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.payments import PAYMENT_COLUMNS, is_settled, payment_dedup
-from ledgerline.plans.incremental import BUCKET, BUCKETS, bucket_of
-from ledgerline.sources import store
+from ledgerline.sources import merged, store
 from ledgerline.streaming.feed import payment_feed, run_batches
-from ledgerline.streaming.tables import read_or_empty, replace_keys
+from ledgerline.streaming.tables import read_or_empty, replace_batch, replace_keys
 
 WINNER_SCHEMA = ("id string, contract_id string, deal_id bigint, amount decimal(12,2), payment_date date, "
                  "payment_method string, payment_status string, rep_id string, last_payment_date date, "
                  "next_payment_date date, created_at timestamp_ntz")
-TOTALS_SCHEMA = "payment_date date, payments bigint, amount decimal(22,2)"
+CHANGES_SCHEMA = "payment_date date, payments bigint, amount decimal(22,2), batch_id bigint"
 
 
 def _cash(df: DataFrame) -> DataFrame:
     return df.filter(F.col("payment_date").isNotNull() & is_settled())
 
 
-def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, buckets: int = BUCKETS,
-                             files_per_batch: int | None = None) -> DataFrame:
-    winners_path, by_month_path = f"{out}/winners", f"{out}/by_month"
-    totals_path, affected_path = f"{out}/totals", f"{out}/affected_months"
-    month = F.trunc(F.col("payment_date"), "month")
+def _winners_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The winners that the first attempt at this batch found."""
+    number, _, version = next(iter(store.committed(spark, f"{out}/began")), "").partition("=")
+    if number != str(batch_id):
+        version = store.newest(spark, f"{out}/winners") or ""
+        store.commit(spark, f"{out}/began", [f"{batch_id}={version}"])
+    return merged.read(spark, f"{out}/winners", version) if version else spark.createDataFrame([], WINNER_SCHEMA)
 
+
+def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Payments and settled amount per day, over every file that has landed."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).filter(F.col("id").isNotNull())
         touched = rows.select("id").distinct().checkpoint()
-        hit = touched.select(bucket_of(F.col("id"), buckets).alias(BUCKET)).distinct()  # <= buckets rows
-        old = (read_or_empty(spark, winners_path, WINNER_SCHEMA + f", {BUCKET} int")
-               .filter(F.col("id").isNotNull()).join(F.broadcast(hit), BUCKET, "left_semi")
-               .join(touched, "id", "left_semi").drop(BUCKET))
+        old = _winners_before(spark, out, batch_id).join(touched, "id", "left_semi")
         new = payment_dedup(old.unionByName(rows)).checkpoint()
-        months = _cash(old).select(month.alias("pay_month")).unionByName(_cash(new).select(month.alias("pay_month")))
-        recorded = read_or_empty(spark, affected_path, "pay_month date, batch_id long").filter(
-            F.col("batch_id") == batch_id).select("pay_month")
-        # one row per calendar month touched: bounded by the date range, safe to broadcast
-        affected = months.unionByName(recorded).distinct().checkpoint()
-        store.replace_partitions(affected.withColumn("batch_id", F.lit(batch_id)), affected_path, "batch_id")
-        current = (read_or_empty(spark, by_month_path, WINNER_SCHEMA + ", pay_month date")
-                   .filter(F.col("id").isNotNull()).join(F.broadcast(affected), "pay_month", "left_semi")
-                   .join(touched, "id", "left_anti"))
-        fresh = _cash(new).withColumn("pay_month", month).join(F.broadcast(affected), "pay_month", "left_semi")
-        placeholders = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields],
-                                       "pay_month")
-        month_rows = current.unionByName(fresh).unionByName(placeholders).checkpoint()
-        store.replace_partitions(month_rows, by_month_path, "pay_month")
-        replace_keys(spark, winners_path, "id", touched, new, WINNER_SCHEMA, buckets)
-        day_totals = (store.read_partitions(spark, by_month_path).filter(F.col("id").isNotNull())
-                      .join(F.broadcast(affected), "pay_month", "left_semi")
-                      .groupBy("payment_date").agg(F.count(F.lit(1)).alias("payments"),
-                                                   F.sum("amount").cast("decimal(22,2)").alias("amount")))
-        previous = (store.read_table(spark, totals_path) if store.committed_versions(spark, totals_path)
-                    else spark.createDataFrame([], TOTALS_SCHEMA))
-        kept = previous.withColumn("pay_month", month).join(F.broadcast(affected), "pay_month", "left_anti") \
-            .drop("pay_month")
-        store.publish_table(kept.unionByName(day_totals).checkpoint(), totals_path)
+        signed = _cash(new).withColumn("n", F.lit(1)).unionByName(_cash(old).withColumn("n", F.lit(-1)))
+        changes = signed.groupBy("payment_date").agg(
+            F.sum("n").alias("payments"), F.sum(F.col("n") * F.col("amount")).cast("decimal(22,2)").alias("amount"))
+        replace_batch(changes.filter("payments != 0 or amount != 0"), f"{out}/changes", batch_id, "payment_date")
+        replace_keys(spark, f"{out}/winners", "id", touched, new)
 
     run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
-    if not store.committed_versions(spark, totals_path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return store.read_table(spark, totals_path)
+    return read_or_empty(spark, f"{out}/changes", CHANGES_SCHEMA).groupBy("payment_date").agg(
+        F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(22,2)").alias("amount")).filter("payments > 0")

@@ -7,11 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.payments import payment_dedup
+from ledgerline.operators.payments import payment_dedup, validate_payments
 from ledgerline.plans import reports
 from ledgerline.plans.models import Book
 from ledgerline.sources.schemas import SOURCE_SCHEMAS
-from ledgerline.streaming import collections, ledger_state
+from ledgerline.streaming import alerts, collections, ingest, ledger_state
 from ledgerline.streaming.ledger_state import credit_summary
 from portfolio import build
 
@@ -57,12 +57,33 @@ def test_stream_credits_and_collections_match_batch(spark):
 def test_status_follows_the_date_and_emits_locks_for_due_dates_that_pass(spark, tmp_path):
     book, landing, out = Book(build(spark, payments=[])), f"{tmp_path}/landing", f"{tmp_path}/status"
     _land(spark, landing, WAVES[0], 0)
-    start = lambda day: ledger_state.stream_current_status(spark, f"{landing}/wave=*", out, book, day, buckets=2)
+    start = lambda day: ledger_state.stream_current_status(spark, f"{landing}/wave=*", out, book, day)
     rows = spark.createDataFrame(WAVES[0], SOURCE_SCHEMAS["payments"])
     full = Book(type(book.sources)(**{**book.sources.as_dict(), "payments": rows}))
     for day in ("2024-01-20", "2024-02-05", "2024-08-30"):  # no new payments after the first start
         assert sorted(map(str, start(day).collect())) == sorted(map(str, full.contract_status_current(day).collect()))
-    events = [(str(r.as_of), r.event) for r in ledger_state.lock_events(spark, out).filter("contract_id = 'K1'").orderBy(
-        "as_of", F.desc("batch_id")).collect()]
+    events = [(str(r.as_of), r.event) for r in ledger_state.lock_events(spark, out).filter("contract_id = 'K1'").collect()]
     # Locked from its start until the setup payment arrives; its second cycle falls due on 2024-01-31.
     assert sorted(events) == [("2024-01-20", "lock"), ("2024-01-20", "unlock"), ("2024-02-05", "lock")]
+
+
+def test_streams_outlive_a_first_batch_without_usable_payments(spark, tmp_path):
+    """Undated payments and those without a contract land first, good ones after a restart."""
+    landing, book = f"{tmp_path}/landing", Book(build(spark, payments=[]))
+    undated, stray = _row("P7", "K1", "100.00", (1, 1)), _row("P8", None, "100.00", (1, 1))
+    waves = [[(*undated[:4], None, *undated[5:]), stray], WAVES[0]]
+    for i, wave in enumerate(waves):
+        _land(spark, landing, wave, i)
+        files = f"{landing}/wave=*"
+        credits = ledger_state.stream_contract_credits(spark, files, f"{tmp_path}/credits", book)
+        status = ledger_state.stream_current_status(spark, files, f"{tmp_path}/status", book, "2024-01-20")
+        clean = ingest.stream_payment_ingest(spark, files, f"{tmp_path}/ingest", book.stg_contracts, book.stg_deals)
+        alerted = alerts.stream_unallocated_alerts(spark, files, f"{tmp_path}/alerts", book.stg_contracts)
+        assert [r.id for r in alerted.collect()] == ["P8"]
+        rows = spark.createDataFrame([r for w in waves[:i + 1] for r in w], SOURCE_SCHEMAS["payments"])
+        full = Book(type(book.sources)(**{**book.sources.as_dict(), "payments": rows}))
+        valid = validate_payments(rows, book.stg_contracts, book.stg_deals).filter("reason = 'valid'").drop("reason", "copies")
+        for found, expected in ((credits, credit_summary(full.payment_log)), (status, full.contract_status_current("2024-01-20")),
+                                (clean, payment_dedup(valid))):
+            assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(*found.columns).collect()))
+        assert {r.id for r in ingest.quarantine(spark, f"{tmp_path}/ingest").collect()} >= {"P8"}
