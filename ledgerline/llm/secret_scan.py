@@ -6,24 +6,26 @@ to the name of a credential, and long runs of key-like characters with a digit
 among them. Most long runs are harmless (card and order numbers, checksums,
 identifiers), so a random forest sorts them by length, changes of character
 class, how much of them dictionary words cover, the document's path and the
-neighbouring words. It is trained on labelled findings. Where nobody has
-reviewed any, those whose form or surroundings leave no doubt label themselves.
+neighbouring words. It is trained on labelled findings: invented ones, and those
+that somebody has reviewed. Only credentials of a known form need no opinion.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.secret_examples import invented_findings
 from ledgerline.llm.tables import sample_per_label
 from ledgerline.session import ensure_checkpoint_dir
 
-# A private key with its armour; if the end is missing, as many lines as look like its content.
-PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+(?:-(?!----)[^-]*+){0,50}+-----END [A-Z0-9 ]{0,30}PRIVATE KEY"
-               r"(?: BLOCK)?-----|(?:(?:\\[nr]|\s){0,4}[A-Za-z0-9+/]{16,}+={0,2}){0,400})")
+# A private key with its armour; if the end is missing, all lines that look like its content.
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]{0,30}PRIVATE KEY"
+               r"(?: BLOCK)?-----|(?:(?:\\[nr]|\s){0,4}[A-Za-z0-9+/]{16,}+={0,2})*+)")
 
 # Forms that issuers give their keys, and signed web tokens.
 ISSUED = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|xox[a-z]-[\w-]{10,}"
@@ -34,6 +36,9 @@ ISSUED = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{30
 SCHEME = r"(?i:\bbearer|\bauthorization[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?:basic|token|apikey))\s{1,3}"
 URL_USER = r"://[^\s:/@]{0,64}:"
 
+# Looking back needs a limit, so a longer user name is hidden together with its password.
+LONG_USER = r"(?<=://)[^\s:/@]{65,}+:[^\s/@]++(?=@)"
+
 # Names whose value is a credential, however short, but not those of its size, kind or place.
 SECRET_NAME = (r"(?i:(?<![a-z])pass|passw(?:or)?ds?|passphrase|passcode|pwd|secrets?|token|credentials?|(?:api|access|private|secret)[_ .-]?key)\d{0,3}"
                r"(?i:key|id|value|[_-](?!count|len|size|limit|type|name|file|path|url|uri|field|policy|expir|ttl|min|max)\w{1,24})?")
@@ -43,26 +48,26 @@ TOLD = SECRET_NAME + r"\s{1,3}(?i:is|was):?\s{1,3}"
 # Not values but placeholders, calls, types and the like, and a plain word after a colon, as in "The secret: patience".
 NO_VALUE = (r"(?!\$?\{|\$\(|<[\w -]+>|%[sd(]|(?i:none|null|true|false|undefined|str|string|optional|required)(?!\w)"
             r"|(?<=(?i:secrets?|token|credentials?):\s{1,3})\p{L}+(?:[\s.,;!?]|$))")
-BARE = r"[^\s\"'`,;&<>()\[\]{}]{4,256}+(?![(\[])"
+BARE = r"[^\s\"'`,;&<>()\[\]{}]{4,}+(?![(\[])"
 
 RUN = r"(?<![+/_-])(?=[A-Za-z+/_-]*[0-9])(?![\w-]{0,64}" + GIVEN + r"\S)[A-Za-z0-9+/_-]{16,}={0,2}"
 
 # Short looks at the neighbouring characters come first, as long looks back at every word take several times as long.
 CANDIDATE = PRIVATE_KEY + r"|(?<![A-Za-z0-9])(?=\S)(?:" + "|".join([
     r"(?<=[:=>\"']\s{0,3})(?:" + "|".join([
-        r"(?<=\")(?<=" + GIVEN + r"\\?\")" + NO_VALUE + r"[^\"\r\n]{4,256}+(?=\")",
-        r"(?<=')(?<=" + GIVEN + r"\\?')" + NO_VALUE + r"[^'\r\n]{4,256}+(?=')",
+        r"(?<=\")(?<=" + GIVEN + r"\\?\")" + NO_VALUE + r"[^\"\r\n]{4,}+(?=\")",
+        r"(?<=')(?<=" + GIVEN + r"\\?')" + NO_VALUE + r"[^'\r\n]{4,}+(?=')",
         r"(?<=" + GIVEN + ")" + NO_VALUE + BARE,
-        r"(?<=:)(?<=" + URL_USER + r")[^\s/@]{1,256}+(?=@)"]) + ")",
-    r"(?<=[SRCNYsrcny:]\s{1,3})(?=\S{0,256}?(?:[0-9=]|[a-z][A-Z]))(?:" + "|".join([
+        r"(?<=:)(?<=" + URL_USER + r")[^\s/@]++(?=@)"]) + ")",
+    LONG_USER,
+    r"(?<=[SRCNYsrcny:]\s{1,3})(?=\S*?(?:[0-9=]|[a-z][A-Z]))(?:" + "|".join([
         r"(?<=" + TOLD + r")(?=\S*[0-9])" + BARE,
         r"(?<=" + SCHEME + r")[A-Za-z0-9._~+/-]{8,}+={0,2}"]) + ")",
     r"(?=[\w.+/-]{16})(?:" + ISSUED + "|" + RUN + ")"]) + ")"
 
 # Words around secrets, and words that announce harmless runs.
 CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|credential|auth(?!or(?!i))|api.?key|access.?key|private.?key)"
-ASSIGNED = CREDENTIAL_NAME + r"\w*[\"']?\s*[:=]+\s*[\"']?$"
-ANNOUNCED = CREDENTIAL_NAME + r"\w*(\s+(is|was))?\W*$"
+ANNOUNCED = CREDENTIAL_NAME + r"\w*[\"']?(\s+(is|was|of|reads))?\W*$"
 HARMLESS_NAME = (r"(?i)(?<![a-z0-9])(commit|revision|checksum|digest|sha\d*|md5|isbn|order|invoice|card|account|uuid|id)\W*$")
 EXAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|doc)"
 
@@ -74,11 +79,8 @@ BEFORE, AFTER = 64, 32
 # Words next to candidates count as dictionary words if they are seen this often.
 DICTIONARY_COUNT = 3
 
-FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hexadecimal", "covered", "named", "harmless", "assigned",
-            "quoted", "known_before", "example_path", "path_depth", "hinted"]
-
-# Labels that findings give themselves follow from these, so a forest trained on such labels sees "hinted" instead.
-LABELLING = {"named", "assigned", "quoted"}
+FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hexadecimal", "covered", "named", "announced", "harmless", "assigned",
+            "quoted", "known_before", "example_path", "path_depth"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -117,59 +119,58 @@ def describe(found: DataFrame) -> DataFrame:
         count("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])").alias("changes"),
         (F.size(F.array_distinct(F.split(c, ""))) / length).alias("distinct"), holds("candidate", r"^([0-9a-f]+|[0-9A-F]+)$").alias("hexadecimal"),
         (F.coalesce("letters", F.lit(0)) / length).alias("covered"), holds("before", CREDENTIAL_NAME).alias("named"),
+        holds("before", ANNOUNCED).alias("announced"),
         holds("before", HARMLESS_NAME).alias("harmless"), holds("before", r"[:=]\s*[\"']?$").alias("assigned"),
         (holds("before", r"[\"']$") * holds("after", r"^[\"']")).alias("quoted"), F.coalesce("known_before", F.lit(0.0)).alias("known_before"),
         holds("path", EXAMPLE_PATH).alias("example_path"),
-        F.coalesce(F.size(F.split("path", "/")), F.lit(0)).cast("double").alias("path_depth"),
-        F.greatest(holds("before", CREDENTIAL_NAME), holds("before", r"[:=\"']\s*$")).alias("hinted"))
+        F.coalesce(F.size(F.split("path", "/")), F.lit(0)).cast("double").alias("path_depth"))
 
 
 def known_form() -> Column:
     """Whether a candidate is a credential by its own form, or by what carries it."""
     before = F.coalesce("before", F.lit(""))
-    return F.col("candidate").rlike(f"^(?:-----BEGIN |{ISSUED})") | before.rlike(f"(?:{SCHEME}|{URL_USER})$")
+    return (F.col("candidate").rlike(f"^(?:-----BEGIN |{ISSUED})") | before.rlike(f"(?:{SCHEME}|{URL_USER})$")
+            | (before.endswith("://") & F.col("after").startswith("@")))
 
 
-def evident_label() -> Column:
-    """1.0 for candidates of a known form and those given to the name of a
-    credential, 0.0 for other plain numbers and those that a harmless name
-    precedes or that nothing hints at, NULL if unclear."""
-    before = F.coalesce("before", F.lit(""))
-    announced = before.rlike(ANNOUNCED)
-    return F.when(known_form() | before.rlike(f"(?:{GIVEN}\\\\?[\"']?|{TOLD})$"), 1.0).when(
-        ~announced & (F.col("candidate").rlike(r"^[0-9]+$") | before.rlike(HARMLESS_NAME)), 0.0).when(
-        before.rlike(ASSIGNED) | (announced & ~F.col("candidate").rlike(r"^[0-9]+$")), 1.0).when(
-        ~before.rlike(CREDENTIAL_NAME) & ~before.rlike(r"[:=\"']\s*$"), 0.0)
+def train_forest(labelled: DataFrame, trees: int = 20) -> PipelineModel:
+    """A forest from a bounded number of findings with their features and a
+    ``label`` (1 secret, 0 harmless)."""
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    # Trees draw their rows by place, so one order makes every run and cluster grow the same forest.
+    ordered = labelled.select("label", *FEATURES).coalesce(1).sortWithinPartitions("label", *FEATURES)
+    return Pipeline(stages=[features, RandomForestClassifier(numTrees=trees, maxDepth=8, seed=5)]).fit(ordered)
+
+
+def invented_examples(spark: SparkSession) -> DataFrame:
+    """The candidates in invented texts, with their features and labels."""
+    texts = invented_findings(spark)
+    return describe(candidates(texts)).join(texts.select("doc_id", "label"), "doc_id")
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source", labelled: DataFrame | None = None,
-                 findings_per_label: int = 5000, trees: int = 20) -> DataFrame:
+                 findings_per_label: int = 5000) -> DataFrame:
     """The candidates of all documents with ``score`` (0 to 1) and ``is_secret``.
-    ``labelled`` has reviewed findings, as ``candidates`` returns them, with a
-    ``label`` (1 secret, 0 harmless). About ``findings_per_label`` of each label are
-    trained on, chosen by hash. If one label has none, evident secrets alone count. Credentials of
-    a known form are secrets whatever the forest learned; so are evident ones without ``labelled``."""
+    NULL and empty texts have none. ``labelled`` has reviewed findings, as
+    ``candidates`` returns them, with a ``label`` (1 secret, 0 harmless); about
+    ``findings_per_label`` of each label are trained on beside the invented ones,
+    chosen by hash. The forest decides, save for credentials of a known form."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = describe(candidates(docs, key, text, path)).checkpoint()
-    known = found.withColumn("label", evident_label()) if labelled is None else describe(labelled)
-    known = known.withColumn("place", F.xxhash64("mark", "number")).select("label", "place", *FEATURES)
-    training = sample_per_label(known, "label", "place", findings_per_label).orderBy("place").checkpoint()
-    if training.select("label").distinct().count() < 2:
-        scored = found.withColumn("score", F.coalesce(evident_label(), F.lit(0.0)))
-    else:
-        used = [f for f in FEATURES if labelled is not None or f not in LABELLING]
-        features = VectorAssembler(inputCols=used, outputCol="features")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=5).fit(features.transform(training))
-        certain = known_form() if labelled is not None else F.coalesce(evident_label() == 1.0, F.lit(False))
-        scored = forest.transform(features.transform(found)).withColumn(
-            "score", F.when(certain, 1.0).otherwise(vector_to_array("probability")[1]))
+    # Texts are read once: all that follows looks at the stored candidates.
+    found = describe(candidates(docs, key, text, path).checkpoint())
+    known = invented_examples(docs.sparkSession).withColumn("place", F.col("doc_id")).select("label", "place", *FEATURES)
+    if labelled is not None:
+        reviewed = describe(labelled).withColumn("place", F.xxhash64("mark", "number")).select("label", "place", *FEATURES)
+        known = known.unionByName(sample_per_label(reviewed, "label", "place", findings_per_label))
+    forest = train_forest(known.checkpoint())
+    scored = forest.transform(found).withColumn("score", F.when(known_form(), 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.select("doc_id", "mark", "number", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with every secret in ``secrets`` (from ``find_secrets`` on
-    the same documents) replaced by a mask; all columns and rows stay, and a
-    column n_chars follows the new text."""
+    the same documents) replaced by a mask; all columns and rows stay, NULL and
+    empty texts as they are, and a column n_chars follows the new text."""
     by_document = secrets.filter("is_secret").groupBy("mark").agg(F.collect_set("candidate").alias("_secrets"))
     suspect = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
     # Only documents with candidates are shuffled to meet their findings.

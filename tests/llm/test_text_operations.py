@@ -12,7 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, context_limits, jobs, language, quality, secret_scan, simhash
+from ledgerline.llm import byte_bpe, context_limits, jobs, language, quality, secret_examples, secret_scan, simhash
 from ledgerline.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 ODD_TEXTS = ["", None, "a" * 20_000, "ab" * 3000, "\n \n  x\t y", "don't WE'll 1234567890", "é" * 999, "漢字仮名交じり文" * 99,
@@ -153,6 +153,16 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_forest_tells_secrets_from_numbers_in_places_it_has_not_seen(spark):
+    """Trained without half of the invented places, judged on these."""
+    examples = secret_scan.invented_examples(spark).join(
+        secret_examples.invented_findings(spark).select("doc_id", (F.col("doc_id") % 2 == 1).alias("unseen")), "doc_id").checkpoint()
+    judged = secret_scan.train_forest(examples.filter("!unseen")).transform(examples.filter("unseen"))
+    right, kept, secrets, rows = judged.agg(*(F.count_if(F.expr(c)) for c in ("prediction = 1 and label = 1", "prediction = 1", "label = 1")),
+                                            F.count("*")).first()
+    assert right / kept > 0.9 and right / secrets > 0.9 and secrets / rows < 0.7  # without the forest all would be masked
+
+
 def test_secrets_of_every_form(spark):
     # Invented credentials and numbers, made up for this test.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
@@ -165,6 +175,9 @@ def test_secrets_of_every_form(spark):
         ("PASSWORD={}", "swordfish"), ("My password is {} now.", "hunter22"), ("password: {}", "1234567890123456"), ("postgres://me:{}@host/db", "opensesame"),
         ("backup_password_number_2={}", key(5)), ("Sent {} along.", f"eyJ{key(6)}.eyJ{key(7)}.{key(8)}"),
         ("Keep this:\n{}\nsafe.", f"{armour.format('BEGIN')}\n{lines}\n{armour.format('END')}"), ("Cut off:\n{}\n", f"{armour.format('BEGIN')}\n{lines}")]
+    long = "".join(map(key, range(30, 39)))
+    secrets += [("password={}", long), ('passphrase: "{}"', "green hills " * 40), ("https://{}@host/x", "user" * 20 + ":" + long),
+                ("Many lines: {}", "\n".join([armour.format("BEGIN")] + ["MIIE" + key(i) for i in range(900)]))]
     harmless = ["The secret: patience.", "author = 'Jane Miller'", "max_tokens = 4096", "token = next_token()", "password = ${DB_PASSWORD}",
                 f"order_id: {key(10)}", f"Commit {key(11)} is fine.", "Card 4000123412341234 was charged.", "The password is wrong."]
     rows = [(i, form.format(value)) for i, (form, value) in enumerate(secrets)] + [(100 + i, t) for i, t in enumerate(harmless)]
