@@ -4,8 +4,8 @@ Texts are cut into words by the tokenizer's split pattern. DuckDB encodes the
 distinct words of a partition inside each task: a recursive query joins every
 word's neighbouring tokens with the merge table and contracts the leftmost pair
 of least rank, until no pair is left. Decoding joins ids with the vocabulary
-and puts the bytes together by an ordered aggregation. Words repeat, so both
-directions remember what they have worked out, within a bound.
+and puts the bytes together by an ordered aggregation, once for equal parts of
+the texts. Words repeat, so a worker remembers their tokens, within a bound.
 """
 
 from __future__ import annotations
@@ -25,16 +25,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import map_texts, slices
 from ledgerline.llm.vocabulary import PIECE, SPLIT_PATTERN, read_ranks
 
-# Pieces of text, and runs of ids, that a worker remembers unless told otherwise, at some 250 bytes each. More of them save
+# Pieces of text that a worker remembers unless told otherwise, at some 250 bytes each. More of them save
 # time where texts hold many rare words.
 REMEMBERED = 100_000
 
 # Documents encoded together, unless they are long; new words are merged in one query for all of them.
 TOGETHER = 1024
 
-# Ids decoded together, at most.
-RUN = 2
-
 # Words of more bytes are cut where no token of the vocabulary could reach across, and merged by MERGE_LONG.
 LONG = 64
 
@@ -96,7 +93,7 @@ group by word
 """
 
 DECODE = """
-select word, unhex(string_agg(bytes, '' order by place))
+select word, unhex(string_agg(bytes, '' order by place)) as text
 from (select word, unnest(ids) as id, generate_subscripts(ids, 1) as place from runs) join vocabulary using (id)
 group by word
 """
@@ -124,7 +121,6 @@ class ByteBPE:
         self.names = np.array([str(i) for i in range(len(starts_word))], object)
         self.remembered = REMEMBERED
         self.encoded: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
 
     def _table(self, name: str, **columns) -> None:
         rows = pa.table(columns)
@@ -155,7 +151,7 @@ class ByteBPE:
         parts = {b: [*self._cut(b)] for b in coded.values() if len(b) > LONG}
         distinct = ({*coded.values()} - parts.keys()).union(*parts.values())
         ids = {p: rank.to_bytes(4, "little") for p in distinct if (rank := self.ranks.get(p)) is not None}
-        left = distinct - ids.keys()
+        left = distinct.difference(ids)
         for query, some in ((MERGE, [p for p in left if len(p) <= LONG]), (MERGE_LONG, [p for p in left if len(p) > LONG])):
             if some:
                 tokens = self.bytes_to_ids[np.frombuffer(b"".join(some), np.uint8)]
@@ -173,31 +169,37 @@ class ByteBPE:
         present = set().union(*pieces)
         if len(self.encoded) > self.remembered:
             self.encoded = {p: self.encoded[p] for p in present if p in self.encoded}
-        new = present - self.encoded.keys()
+        new = present.difference(self.encoded)
         mixed = {p: self.split(p) for p in new if not p[p[0] == " ":].isalpha()}
         # Words beside punctuation are mostly known without it.
-        self.encoded |= self._encode_words((new - mixed.keys()).union(*mixed.values()) - self.encoded.keys())
+        self.encoded |= self._encode_words(new.difference(mixed).union(*mixed.values()).difference(self.encoded))
         self.encoded |= {p: b"".join(map(self.encoded.__getitem__, words)) for p, words in mixed.items()}
         return [np.frombuffer(b"".join(map(self.encoded.__getitem__, p)), np.int32) for p in pieces]
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:
         """The bytes of every list of ids."""
-        runs = []
-        for ids in documents:
-            # Runs of a few ids within a word repeat far more often than whole words.
-            place = np.arange(len(ids))
-            offset = place - np.maximum.accumulate(np.where(self.starts_word[ids], place, 0))
-            cuts = (4 * np.flatnonzero(offset % RUN == 0)).tolist()
-            raw = ids.astype(np.int32).tobytes()
-            runs.append([raw[a:b] for a, b in zip([0, *cuts], [*cuts, len(raw)]) if a < b])
-        present = set().union(*runs)
-        if len(self.decoded) > self.remembered:
-            self.decoded = {r: self.decoded[r] for r in present if r in self.decoded}
-        if new := [*(present - self.decoded.keys())]:
-            found = self._ask(DECODE, "runs", "ids", np.frombuffer(b"".join(new), np.int32), [len(r) // 4 for r in new])
-            for i, text in zip(found.column(0).to_pylist(), found.column(1).to_pylist()):
-                self.decoded[new[i]] = text
-        return [b"".join(map(self.decoded.__getitem__, r)) for r in runs]
+        ends = np.cumsum([0, *map(len, documents)])
+        if not ends[-1]:
+            return [b""] * len(documents)
+        ids = np.concatenate(documents).astype(np.int64)
+        place, first = np.arange(len(ids)), self.starts_word[ids]
+        first[ends[:-1][np.diff(ends) > 0]] = True
+        # Pairs of ids within a word repeat far more often than whole words. A run is one id or two.
+        runs = np.flatnonzero((place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0)
+        paired = np.diff(runs, append=len(ids)) == 2
+        both = ids[runs] << 32
+        both[paired] += ids[runs[paired] + 1] + 1
+        coded = pa.array(both).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        members = np.stack([distinct >> 32, (distinct & 0xFFFFFFFF) - 1], axis=1)
+        present = members >= 0
+        found = self._ask(DECODE, "runs", "ids", members[present].astype(np.int32), present.sum(axis=1))
+        if len(found) < len(distinct):
+            raise ValueError("ids that the vocabulary lacks")
+        texts = found.sort_by("word").column("text").combine_chunks().take(coded.indices)
+        starts, raw = np.frombuffer(texts.buffers()[1], np.int32), memoryview(texts.buffers()[2])
+        cuts = starts[np.searchsorted(runs, ends)].tolist()
+        return [bytes(raw[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -36,6 +36,8 @@ def test_encoding_equals_the_library_and_round_trips(spark, ranks_path, encoding
     for r in byte_bpe.token_digests(docs, ranks_path, ["doc_id"]).collect():
         ids = encoding.encode_ordinary(texts[r.doc_id] or "")
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
+    assert byte_bpe.token_digests(docs.limit(0), ranks_path, ["doc_id"]).count() == 0
 
 
 def test_length_table(spark, odd_docs, ranks_path, encoding):
