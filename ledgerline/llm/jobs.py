@@ -51,6 +51,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     docs = read_table(spark, source_dir, "documents").select(
         "doc_id", "source", mixing.word_count("text").alias("size"), F.xxhash64("text").alias("text_hash"))
+    docs = docs.checkpoint()  # the mix needs the sizes several times, but each text is read once
     mixed = mixing.mix_sources(docs, WEIGHTS, key=["doc_id", "text_hash"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
