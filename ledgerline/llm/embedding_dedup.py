@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import smallest_members
+from ledgerline.llm.groups import join_spread, smallest_members
 from ledgerline.llm.tables import slices
 from ledgerline.llm.vector_search import usable
 from ledgerline.session import ensure_checkpoint_dir
@@ -33,14 +33,15 @@ class ForestSettings:
     """trees: number of trees. sample: vectors that they are grown on, at most
     about. leaf: sampled vectors at which a node is split no further, for a
     corpus no larger than the sample; a larger one gets deeper trees, down to
-    ``least_leaf``. spill: vectors whose projection is this near to a split go to both sides.
+    ``least_leaf``. spill: vectors whose projection is this near to a split go to both
+    sides, in units of 1 / sqrt(dimension), as projections of unit vectors and their differences shrink by it.
     compared: vectors of a leaf that a task compares at once."""
 
     trees: int = 6
     sample: int = 20_000
     leaf: int = 256
     least_leaf: int = 16
-    spill: float = 0.015
+    spill: float = 0.12
     compared: int = 2048
     seed: int = 11
 
@@ -155,7 +156,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, key: str = "vec_id"
     linked = found.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = smallest_members(nodes.select("node", "least"), found.filter("b is not null").select("a", "b"))
     described = nodes.select("node", "copies").join(linked, "node", "left").join(groups, "node")
-    result = rows.select("key", F.when(F.col("vector").isNotNull(), F.col("node")).alias("node")).join(described, "node", "left")
+    named = rows.select("key", F.when(F.col("vector").isNotNull(), F.col("node")).alias("node"))
+    result = join_spread(named, described, "node", "key")
     component = F.coalesce("group", "key")
     return result.select(
         F.col("key").alias(key), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
@@ -177,7 +179,7 @@ def _grow_forest(nodes: DataFrame, settings: ForestSettings) -> dict[int, list[T
     rng, forest = np.random.default_rng(settings.seed), {}
     for length, rows in sample.sort_values("node").groupby("length"):
         units = _units(pa.array(rows["vector"].tolist(), pa.list_(pa.float64())), len(rows))
-        forest[int(length)] = [grow(units, leaf, settings.spill, rng) for _ in range(settings.trees)]
+        forest[int(length)] = [grow(units, leaf, settings.spill / np.sqrt(length), rng) for _ in range(settings.trees)]
     return forest
 
 
@@ -194,7 +196,7 @@ def _drop(nodes: DataFrame, forest: dict[int, list[Tree]], settings: ForestSetti
                 some = batch.take(pa.array(np.flatnonzero(lengths == length)))
                 units, first, pairs = _units(some.column(1), some.num_rows), 0, []
                 for tree in shared.value.get(int(length), [Tree(np.empty(0), np.empty(0), np.empty((0, 2), int), 1)]):
-                    row, leaf = tree.leaves_of(units, settings.spill)
+                    row, leaf = tree.leaves_of(units, settings.spill / np.sqrt(length))
                     pairs.append(np.stack([row, leaf + first]))
                     first += tree.leaves
                 row, leaf = np.concatenate(pairs, axis=1)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import smallest_members
+from ledgerline.llm.groups import join_spread, smallest_members
 from ledgerline.llm.tables import slices
 
 BITS = 64
@@ -179,7 +179,7 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int, member: str) -> Data
     whose members are all NULL has a NULL group."""
     members = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(member).alias("least")).checkpoint()
     groups = smallest_members(members, close_links(members.select("node"), max_bits))
-    return prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    return join_spread(prints, groups.withColumnRenamed("node", "fingerprint"), "fingerprint", member)
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int, key: str = "doc_id") -> DataFrame:

@@ -58,8 +58,8 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(spark.createDataFrame([], "vec_id long, vector array<double>"), F.lit(True), 5).count() == 0
 
 
-@pytest.mark.parametrize("compared", [2048, 50])
-def test_near_duplicate_vectors(spark, compared):
+@pytest.mark.parametrize(("leaf", "compared"), [(64, 2048), (64, 50), (16, 2048)])
+def test_near_duplicate_vectors(spark, leaf, compared):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((300, 32))
     vectors = np.concatenate([centres, centres[:60] + 0.1 * rng.standard_normal((60, 32)), np.repeat(centres[:1], 150, 0),
@@ -67,7 +67,7 @@ def test_near_duplicate_vectors(spark, compared):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(-1, None), (-2, [0.0] * 32), (-3, [float("inf")] * 32)]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = units @ units.T >= 0.95
-    settings = embedding_dedup.ForestSettings(leaf=64, compared=compared)
+    settings = embedding_dedup.ForestSettings(leaf=leaf, compared=compared)
     found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95, settings=settings).collect()}
     assert len(found) == len(rows)
