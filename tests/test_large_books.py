@@ -1,7 +1,10 @@
 """How the jobs keep memory and disk in bounds on large books."""
 
+import os
+
 from pyspark.sql import functions as F
 
+from ledgerline.plans import incremental
 from ledgerline.plans.models import Book
 from portfolio import build
 
@@ -19,3 +22,18 @@ def test_ledger_follows_from_one_order_of_days(spark):
     assert [tuple(r) for r in found] == [(1, 1, 300), (3, 2, 200), (2, -1, -100), (4, 2, 200)]
     assert [r[0] for r in book.payment_log.orderBy("payment_rank").select("paid_months").collect()] == [1, 3, 3, 4, 4]
     assert "SortAggregate" not in plan(book.payment_log)
+
+
+def test_monthly_history_is_not_kept_beside_the_table(spark, tmp_path, monkeypatch):
+    book, path = Book(build(spark)), str(tmp_path / "history")
+
+    def refused(*_):
+        raise AssertionError("the whole history was written a second time")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", refused)
+    first = incremental.append_monthly_snapshot(spark, path, book, "2024-03-01").collect()
+    kept = {name for name in os.listdir(f"{path}/data") if "=" in name}
+    assert len(first) == len(kept) == 3
+    assert sorted(incremental.append_monthly_snapshot(spark, path, book, "2024-03-01").collect()) == sorted(first)
+    assert [len(os.listdir(f"{path}/data/{month}")) for month in kept] == [1, 1, 1]
+    assert len(incremental.append_monthly_snapshot(spark, path, book, "2024-04-01").collect()) == 4
