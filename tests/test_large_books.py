@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import incremental
 from ledgerline.plans.models import Book
+from ledgerline.sources import merged
 from portfolio import build
 
 
@@ -37,3 +38,13 @@ def test_monthly_history_is_not_kept_beside_the_table(spark, tmp_path, monkeypat
     assert sorted(incremental.append_monthly_snapshot(spark, path, book, "2024-03-01").collect()) == sorted(first)
     assert [len(os.listdir(f"{path}/data/{month}")) for month in kept] == [1, 1, 1]
     assert len(incremental.append_monthly_snapshot(spark, path, book, "2024-04-01").collect()) == 4
+
+
+def test_long_lists_of_replaced_keys_stay_off_the_driver(spark, tmp_path):
+    table = lambda n: spark.range(n).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.lit(n).alias("value"))
+    for name, n, broadcast in (("few", 100, True), ("many", 40_000, False)):
+        path = str(tmp_path / name)
+        merged.rewrite(table(n), path)
+        merged.replace_rows(table(n), path, table(n).select("id"))
+        assert ("BroadcastHashJoin" in plan(merged.read(spark, path))) == broadcast
+        assert merged.read(spark, path).count() == n
