@@ -48,3 +48,11 @@ def test_long_lists_of_replaced_keys_stay_off_the_driver(spark, tmp_path):
         merged.replace_rows(table(n), path, table(n).select("id"))
         assert ("BroadcastHashJoin" in plan(merged.read(spark, path))) == broadcast
         assert merged.read(spark, path).count() == n
+
+
+def test_ledger_is_dealt_into_small_tasks(spark):
+    """No task sums payments before they are dealt, and both shuffles keep the session's number of partitions."""
+    text = plan(Book(build(spark)).milestones)
+    dealt = [line for line in text.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and all("hashpartitioning(contract_id" in line for line in dealt)
+    assert "partial_sum" not in text[text.index(dealt[1]) + len(dealt[1]):]
