@@ -56,3 +56,19 @@ def test_ledger_is_dealt_into_small_tasks(spark):
     dealt = [line for line in text.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" in line]
     assert len(dealt) == 2 and all("hashpartitioning(contract_id" in line for line in dealt)
     assert "partial_sum" not in text[text.index(dealt[1]) + len(dealt[1]):]
+
+
+def test_a_batch_of_payments_is_worked_out_once(spark, tmp_path):
+    """Rows made up for the test; an accumulator counts how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    path, payments = str(tmp_path / "payments"), build(spark).payments
+    batch = payments.mapInPandas(counted, payments.schema)
+    stored = incremental.upsert_payments(spark, path, batch)
+    assert stored.count() == payments.select("id").distinct().count()
+    assert reads.value == payments.count()
