@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.payments import PAYMENT_COLUMNS, is_settled, payment_dedup
 from ledgerline.sources import merged, store
 from ledgerline.streaming.feed import payment_feed, run_batches
-from ledgerline.streaming.tables import read_or_empty, replace_batch, replace_keys
+from ledgerline.streaming.tables import read_or_empty, replace_batch
 
 WINNER_SCHEMA = ("id string, contract_id string, deal_id bigint, amount decimal(12,2), payment_date date, "
                  "payment_method string, payment_status string, rep_id string, last_payment_date date, "
@@ -43,14 +43,15 @@ def stream_daily_collections(spark: SparkSession, landing_dir: str, out: str, fi
     """Payments and settled amount per day, over every file that has landed."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).filter(F.col("id").isNotNull())
-        touched = rows.select("id").distinct().checkpoint()
-        old = _winners_before(spark, out, batch_id).join(touched, "id", "left_semi")
-        new = payment_dedup(old.unionByName(rows)).checkpoint()
+        before = _winners_before(spark, out, batch_id)
+        old = before.join(rows.select("id"), "id", "left_semi")
+        new = merged.replace_rows(payment_dedup(old.unionByName(rows)), f"{out}/winners", "id")
+        old = before.join(new.select("id"), "id", "left_semi")  # the same rows, without working the batch out again
         signed = _cash(new).withColumn("n", F.lit(1)).unionByName(_cash(old).withColumn("n", F.lit(-1)))
         changes = signed.groupBy("payment_date").agg(
             F.sum("n").alias("payments"), F.sum(F.col("n") * F.col("amount")).cast("decimal(22,2)").alias("amount"))
         replace_batch(changes.filter("payments != 0 or amount != 0"), f"{out}/changes", batch_id, "payment_date")
-        replace_keys(spark, f"{out}/winners", "id", touched, new)
+        merged.compact(spark, f"{out}/winners", "id")
 
     run_batches(payment_feed(spark, landing_dir, files_per_batch), f"{out}/_checkpoint", apply)
     return read_or_empty(spark, f"{out}/changes", CHANGES_SCHEMA).groupBy("payment_date").agg(
