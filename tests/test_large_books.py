@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import billing, status
 from ledgerline.plans import incremental
 from ledgerline.plans.models import Book
 from ledgerline.sources import merged
@@ -72,3 +73,16 @@ def test_a_batch_of_payments_is_worked_out_once(spark, tmp_path):
     stored = incremental.upsert_payments(spark, path, batch)
     assert stored.count() == payments.select("id").distinct().count()
     assert reads.value == payments.count()
+
+
+def test_billing_fact_shuffles_contracts_but_not_their_cycles(spark):
+    option = "spark.sql.requireAllClusterKeysForCoPartition"
+    usual = spark.conf.get(option)
+    spark.conf.set(option, "true")  # Spark's own default
+    try:
+        book = Book(build(spark))
+        fact = billing.fct_billing_cycle(book.stg_contracts, F.broadcast(book.stg_deals), book.payment_log)
+        exchanges = [line for line in plan(status.contract_progress(fact)).splitlines() if "hashpartitioning" in line]
+    finally:
+        spark.conf.set(option, usual)
+    assert exchanges and not any("cycle_number" in line or "payment_rank" in line for line in exchanges)
