@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import dealt
 from ledgerline.sources import store
 from ledgerline.sources.store import WRITE
 
@@ -73,11 +74,14 @@ def _size(spark: SparkSession, path: str, entries: list[str]) -> int:
 BROADCAST_KEYS = 1 << 20
 
 
+def _long(spark: SparkSession, path: str, entries: list[str]) -> bool:
+    return _size(spark, path, [e for e in entries if e.startswith("keys/")]) > BROADCAST_KEYS
+
+
 def _replaced(spark: SparkSession, path: str, entries: list[str]) -> DataFrame | None:
     """The keys that these writes replaced, ready to be joined to rows."""
     keys = _files(spark, path, "keys", entries)
-    large = keys is not None and _size(spark, path, [e for e in entries if e.startswith("keys/")]) > BROADCAST_KEYS
-    return keys.hint("merge") if large else keys
+    return keys.hint("merge") if keys is not None and _long(spark, path, entries) else keys
 
 
 def _rows(spark: SparkSession, path: str, entries: list[str]) -> DataFrame:
@@ -87,6 +91,12 @@ def _rows(spark: SparkSession, path: str, entries: list[str]) -> DataFrame:
     if replaced is None:
         return rows
     columns = [c for c in replaced.columns if c != WRITE]
+    if _long(spark, path, entries):
+        # In a struct NULL equals NULL, so both sides can be dealt by the very key that they are joined on.
+        key = F.struct(*columns)
+        rows = dealt(rows.withColumn("_key", key), "_key")
+        replaced = dealt(replaced.select(key.alias("_key"), WRITE), "_key").hint("merge")
+        return rows.join(replaced, (rows["_key"] == replaced["_key"]) & (rows[WRITE] < replaced[WRITE]), "left_anti").drop("_key")
     return rows.join(replaced, _same(rows, replaced, columns) & (rows[WRITE] < replaced[WRITE]), "left_anti")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_of_column
 from ledgerline.operators import billing, ledger, status
+from ledgerline.operators.joins import dealt, sized_for_join
 from ledgerline.plans.models import Book
 from ledgerline.sources import merged, store
 from ledgerline.streaming.feed import payment_feed, run_batches
@@ -33,10 +34,13 @@ CREDIT_SCHEMA = ("contract_id string, cycles_credited bigint, highest_level int,
 
 
 def _store_deltas(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    deltas = (batch.filter(F.col("contract_id").isNotNull() & F.col("payment_date").isNotNull())
+    """Store the batch's cash; returns the contracts it touches, ready to be joined."""
+    paid = batch.filter(F.col("contract_id").isNotNull())
+    cash = paid.filter(F.col("payment_date").isNotNull()).select("contract_id", "payment_date", "deal_id", "amount")
+    deltas = (dealt(cash, "contract_id", "payment_date")
               .groupBy("contract_id", "payment_date", "deal_id").agg(F.sum("amount").alias("amount")))
     replace_batch(deltas, f"{out}/deltas", batch_id, "contract_id")
-    return batch.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
+    return sized_for_join(dealt(paid.select("contract_id"), "contract_id").distinct().checkpoint())
 
 
 def _touched_payments(spark: SparkSession, out: str, touched: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def stream_contract_credits(spark: SparkSession, landing_dir: str, out: str, boo
     """Per subscription contract: cycles credited, highest level, cash to
     date and the last credit day, kept current as payments arrive."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_deltas(batch, batch_id, out).checkpoint()
+        touched = _store_deltas(batch, batch_id, out)
         payments = _touched_payments(spark, out, touched)
         log = ledger.payment_log(payments, book.stg_deals, book.stg_contracts, book.policy)
         replace_keys(spark, f"{out}/credits", "contract_id", touched, credit_summary(log))
@@ -111,7 +115,7 @@ def stream_current_status(spark: SparkSession, landing_dir: str, out: str, book:
         store.publish_table(spark.createDataFrame([(as_of,)], "as_of date"), dates)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_deltas(batch, batch_id, out).checkpoint()
+        touched = _store_deltas(batch, batch_id, out)
         payments = _touched_payments(spark, out, touched)
         contracts = book.stg_contracts.join(touched, "contract_id", "left_semi")
         fresh = _progress(book, contracts, payments).checkpoint()

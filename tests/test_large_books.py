@@ -8,6 +8,7 @@ from ledgerline.operators import billing, status
 from ledgerline.plans import incremental
 from ledgerline.plans.models import Book
 from ledgerline.sources import merged
+from ledgerline.streaming import ledger_state
 from portfolio import build
 
 
@@ -86,3 +87,12 @@ def test_billing_fact_shuffles_contracts_but_not_their_cycles(spark):
     finally:
         spark.conf.set(option, usual)
     assert exchanges and not any("cycle_number" in line or "payment_rank" in line for line in exchanges)
+
+
+def test_streamed_cash_is_dealt_before_it_is_summed(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ledger_state, "replace_batch", lambda df, *_: stored.append(df))
+    touched = ledger_state._store_deltas(build(spark).payments, 0, "unused")
+    assert sorted(r[0] for r in touched.collect()) == ["K1", "K2", "K3", "K5", "K6"]
+    text = plan(stored[0])
+    assert text.index("partial_sum") < text.index("Exchange")  # plans are printed from the last step to the first
