@@ -22,7 +22,7 @@ from ledgerline.operators import payments as pay
 from ledgerline.operators.allocation import contract_status_documented as _documented
 from ledgerline.operators.allocation import cycle_cash_allocation as _allocation
 from ledgerline.operators.billing import billing_schedule, scheduled_contracts
-from ledgerline.operators.joins import left_join_nullable
+from ledgerline.operators.joins import dealt, left_join_nullable
 from ledgerline.plans.models import Book
 
 AsOf = dt.date | str | None
@@ -148,16 +148,17 @@ def payment_expected_progress(book: Book) -> DataFrame:
     sub = book.policy.subscription_deal_id
     deals = book.stg_deals.select("deal_id", "monthly_payment")
     contracts = book.stg_contracts.filter(F.col("deal_id") == sub).select("contract_id", "start_date")
-    rows = book.stg_payments.join(deals, "deal_id", "inner").join(contracts, "contract_id", "inner")
+    rows = book.stg_payments.join(deals, "deal_id", "inner").join(contracts, "contract_id", "inner").select(
+        "payment_id", "contract_id", "payment_date", "amount", "monthly_payment", "start_date")
+    by_day = dealt(rows.filter(F.col("payment_date").isNotNull()), "contract_id", "payment_date")
     running = (
-        rows.filter(F.col("payment_date").isNotNull())
-        .groupBy("contract_id", "payment_date").agg(F.sum("amount").alias("day_cash"))
+        dealt(by_day.groupBy("contract_id", "payment_date").agg(F.sum("amount").alias("day_cash")), "contract_id")
         .withColumn("total_paid", F.sum("day_cash").over(
             Window.partitionBy("contract_id").orderBy("payment_date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .drop("day_cash")
     )
-    dated = rows.filter(F.col("payment_date").isNotNull()).join(running, ["contract_id", "payment_date"], "left")
+    dated = by_day.join(dealt(running, "contract_id", "payment_date"), ["contract_id", "payment_date"], "left")
     undated = rows.filter(F.col("payment_date").isNull()).withColumn("total_paid", F.lit(None).cast("decimal(22,2)"))
     allrows = dated.unionByName(undated)
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators import billing, status
-from ledgerline.plans import incremental
+from ledgerline.plans import incremental, reports
 from ledgerline.plans.models import Book
 from ledgerline.sources import merged
 from ledgerline.streaming import ledger_state
@@ -96,3 +96,9 @@ def test_streamed_cash_is_dealt_before_it_is_summed(spark, monkeypatch):
     assert sorted(r[0] for r in touched.collect()) == ["K1", "K2", "K3", "K5", "K6"]
     text = plan(stored[0])
     assert text.index("partial_sum") < text.index("Exchange")  # plans are printed from the last step to the first
+
+
+def test_expected_progress_deals_payments_into_small_tasks(spark):
+    text = plan(reports.payment_expected_progress(Book(build(spark))))
+    assert text.index("partial_sum") < text.rindex("REPARTITION_BY_NUM")
+    assert text.count("REPARTITION_BY_NUM") >= 3
