@@ -102,3 +102,13 @@ def test_expected_progress_deals_payments_into_small_tasks(spark):
     text = plan(reports.payment_expected_progress(Book(build(spark))))
     assert text.index("partial_sum") < text.rindex("REPARTITION_BY_NUM")
     assert text.count("REPARTITION_BY_NUM") >= 3
+
+
+def test_merging_a_change_log_compares_both_logs_in_one_pass(spark, tmp_path, monkeypatch):
+    path, frame = str(tmp_path / "log"), type(spark.range(0))
+    log = reports.status_change_log(Book(build(spark))).checkpoint()
+    incremental.merge_change_log(spark, path, log)
+    plans, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: plans.append(plan(df)) or checkpoint(df, *a))
+    assert incremental.merge_change_log(spark, path, log.filter("contract_id <> 'K2'")).filter("contract_id = 'K2'").isEmpty()
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1
